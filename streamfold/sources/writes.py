@@ -18,6 +18,11 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a folder write at ``path`` has committed."""
     fs, hpath = _fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")
