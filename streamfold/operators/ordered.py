@@ -32,18 +32,19 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
 
     ``buckets`` are expressions that are non-decreasing along ``order`` (for
     example the partition and ``offset div span``); the rank is the number of
-    the key's rows in earlier buckets plus the rank within the bucket.
+    the key's rows in earlier buckets plus the rank within the bucket. Rows are
+    shuffled once, by (key, bucket), for the local ranks and the join with the
+    per-key prefix; the per-bucket counts shuffle only map-side partial counts.
     """
     bnames = [f"_b{i}" for i in range(len(buckets))]
     with_b = df.select("*", *[b.alias(n) for b, n in zip(buckets, bnames)])
     per_bucket = with_b.groupBy(*keys, *bnames).agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy(*keys, *bnames).orderBy(*order)
+    ranked = with_b.repartition(*keys, *bnames).withColumn("_r", F.row_number().over(within))
     earlier = Window.partitionBy(*keys).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(*keys, *bnames, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    joined = with_b.join(prefix, [*keys, *bnames])
-    within = Window.partitionBy(*keys, *bnames).orderBy(*order)
-    return joined.withColumn(name, (F.col("_before") + F.row_number().over(within)).cast("long")).drop(
-        "_before", *bnames
-    )
+    joined = ranked.join(prefix, [*keys, *bnames])
+    return joined.withColumn(name, (F.col("_before") + F.col("_r")).cast("long")).drop("_before", "_r", *bnames)
 
 
 def prior_max(df: DataFrame, keys: Sequence[str], order: str, value: str, bucket: Column,
@@ -51,19 +52,19 @@ def prior_max(df: DataFrame, keys: Sequence[str], order: str, value: str, bucket
     """Add ``name`` = the largest ``value`` among rows of the same key with a smaller ``order``.
 
     Rows of equal ``order`` are not before one another. Null for the first row
-    of a key.
+    of a key. Rows are shuffled once, by (key, bucket), as in ``running_count``;
+    the per-bucket maxima shuffle only map-side partial maxima.
     """
     with_b = df.withColumn("_b", bucket)
     per_bucket = with_b.groupBy(*keys, "_b").agg(F.max(value).alias("_m"))
+    within = Window.partitionBy(*keys, "_b").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    local = with_b.repartition(*keys, "_b").withColumn("_local", F.max(value).over(within))
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(*keys, "_b", F.max("_m").over(earlier).alias("_before"))
-    joined = with_b.join(prefix, [*keys, "_b"])
-    within = Window.partitionBy(*keys, "_b").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    local = F.max(value).over(within)
-    best = F.when(local.isNull(), F.col("_before")).when(F.col("_before").isNull(), local).otherwise(
-        F.greatest(local, F.col("_before"))
-    )
-    return joined.withColumn(name, best).drop("_before", "_b")
+    joined = local.join(prefix, [*keys, "_b"])
+    best = F.when(F.col("_local").isNull(), F.col("_before")).when(F.col("_before").isNull(), F.col("_local")).otherwise(
+        F.greatest("_local", "_before"))
+    return joined.withColumn(name, best).drop("_before", "_b", "_local")
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
