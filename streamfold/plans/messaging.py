@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfold.functions.headers import CORRELATION_ID, REPLY_TOPIC_PREFIX, header, headers_of
+from streamfold.functions.headers import CORRELATION_ID, REPLY_TOPIC_PREFIX
 from streamfold.functions.text import upper_worker, utf8_text
 from streamfold.operators import messaging as M
 from streamfold.session import work_dir
@@ -16,6 +16,19 @@ REPLIES = "replies_topic"
 REQUEST_TOPIC = "work-requests"
 ONE_WAY_RETURN_TOPIC = "results-a"
 
+# Reference SQL (DuckDB): per header name of the request topic, records carrying
+# it, occurrences, records repeating it and null values.
+HEADER_INVENTORY_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", headers FROM requests_topic),
+h AS (SELECT topic, "partition", "offset", unnest(headers) AS h FROM recs),
+per AS (SELECT topic, "partition", "offset", h.key AS name, count(*) AS n,
+               count(*) FILTER (WHERE h.value IS NULL) AS nulls
+        FROM h GROUP BY ALL)
+SELECT name, count(*) AS records, CAST(sum(n) AS BIGINT) AS occurrences,
+       count(*) FILTER (WHERE n > 1) AS repeated, CAST(sum(nulls) AS BIGINT) AS null_values
+FROM per GROUP BY name
+"""
+
 
 def request_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records(read_topic_table(spark, tables_dir, REQUESTS), "value", "headers")
@@ -106,8 +119,8 @@ def rpc_call_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     M.stamp_correlated(request_records(spark, tables_dir)).write.parquet(f"{out}/requests")
     requests = spark.read.parquet(f"{out}/requests").withColumn("topic", F.lit(REQUEST_TOPIC))
     replies = M.reply_records(M.apply_worker(requests, upper_worker))
-    reply_topic = publish(as_envelope(replies, F.col("topic"), value=F.col("value"), headers=F.col("headers"),
-                                      partition=F.lit(0), offset=F.lit(0)), f"{out}/replies")
+    reply_topic = publish(as_envelope(replies, F.col("topic"), value=F.col("value"), headers=F.col("headers")),
+                          f"{out}/replies")
     first = M.first_replies(reply_topic)
     matched = requests.join(
         first, (F.concat(F.lit(REPLY_TOPIC_PREFIX), requests["correlation_id"]) == first["topic"])
@@ -119,5 +132,3 @@ def header_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     from streamfold.operators.quality import header_inventory as inventory
     return inventory(request_records(spark, tables_dir))
 
-
-__all__ = ["header", "headers_of"]

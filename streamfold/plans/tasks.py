@@ -18,6 +18,13 @@ RETURNS = "returns_topic"
 STATUS_TOPIC = "task-status"
 RETURN_TOPIC = "task-status_return"
 
+# Reference SQL (DuckDB): every status record delivered to workers 1 and 2.
+FAN_OUT_SQL = """
+SELECT "partition", "offset", w.worker
+FROM (SELECT DISTINCT topic, "partition", "offset" FROM status_topic)
+CROSS JOIN (VALUES ('1'), ('2')) AS w(worker)
+"""
+
 
 def status_records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return records(read_topic_table(spark, tables_dir, STATUS), *(columns or ("key", "value")))

@@ -19,6 +19,45 @@ TOPIC_TABLES = ("lines_topic", "counts_topic", "tasks_topic", "status_topic", "r
                 "requests_topic", "replies_topic")
 LINES = "lines_topic"
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+# Offset range, records, gaps and redelivered copies per topic partition.
+PARTITION_OFFSETS_SQL = """
+WITH rows_ AS (
+  SELECT topic, "partition", "offset" FROM lines_topic UNION ALL
+  SELECT topic, "partition", "offset" FROM counts_topic UNION ALL
+  SELECT topic, "partition", "offset" FROM tasks_topic UNION ALL
+  SELECT topic, "partition", "offset" FROM status_topic UNION ALL
+  SELECT topic, "partition", "offset" FROM returns_topic UNION ALL
+  SELECT topic, "partition", "offset" FROM requests_topic UNION ALL
+  SELECT topic, "partition", "offset" FROM replies_topic),
+per_offset AS (SELECT topic, "partition", "offset", count(*) AS n FROM rows_ GROUP BY ALL)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS records, max("offset") - min("offset") + 1 - count(*) AS gaps,
+       CAST(sum(n - 1) AS BIGINT) AS copies
+FROM per_offset GROUP BY topic, "partition"
+"""
+
+# Late records of the text topic: stamped earlier than some lower offset of the partition.
+OUT_OF_ORDER_RECORDS_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM lines_topic),
+prior AS (
+  SELECT "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM recs)
+SELECT "partition", "offset", "timestamp", epoch_us(prior_max) - epoch_us("timestamp") AS lateness_us
+FROM prior WHERE "timestamp" < prior_max
+"""
+
+# Keys holding at least 1% of the text topic's records.
+TOPIC_KEY_SKEW_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", key FROM lines_topic),
+n AS (SELECT count(*) AS total FROM recs)
+SELECT decode(key) AS key, count(*) AS records, count(*) / any_value(total) AS share
+FROM recs, n WHERE key IS NOT NULL GROUP BY key HAVING count(*) >= 0.01 * any_value(total)
+"""
+
 
 def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text topic from its earliest record: position, time, key and value text, header count."""

@@ -23,6 +23,23 @@ COUNTS = "counts_topic"
 COUNT_TOPIC = "word-counts"
 COUNT_TABLE_VIEW = "word_counts"
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+# Records per non-null key of the text topic, copies counted once.
+COUNT_BY_KEY_SQL = """
+SELECT decode(key) AS key, count(*) AS records
+FROM (SELECT DISTINCT topic, "partition", "offset", key FROM lines_topic)
+WHERE key IS NOT NULL GROUP BY key
+"""
+
+# Current table of the count changelog: last record per key decides, null deletes.
+LATEST_BY_KEY_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM counts_topic WHERE key IS NOT NULL),
+ranked AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY "partition" DESC, "offset" DESC) AS rn
+           FROM recs)
+SELECT decode(key) AS key, value FROM ranked WHERE rn = 1 AND value IS NOT NULL
+"""
+
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1,45 @@
+"""Jobs compared with their reference SQL, run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+import duckdb
+import pytest
+
+from streamfold.plans import messaging, tasks, topics, words
+
+CASES = [
+    ("partition_offsets", topics.partition_offsets, topics.PARTITION_OFFSETS_SQL),
+    ("out_of_order_records", topics.out_of_order_records, topics.OUT_OF_ORDER_RECORDS_SQL),
+    ("topic_key_skew", topics.topic_key_skew, topics.TOPIC_KEY_SKEW_SQL),
+    ("count_by_key", words.count_by_key, words.COUNT_BY_KEY_SQL),
+    ("latest_by_key", words.latest_by_key, words.LATEST_BY_KEY_SQL),
+    ("fan_out", tasks.fan_out, tasks.FAN_OUT_SQL),
+    ("header_inventory", messaging.header_inventory, messaging.HEADER_INVENTORY_SQL),
+]
+TABLES = ["lines_topic", "counts_topic", "tasks_topic", "status_topic", "returns_topic", "requests_topic",
+          "replies_topic"]
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_equals_reference_sql(spark, sf_small, name, job, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf_small, t + '.parquet')}')")
+    expected = sorted((tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()), key=repr)
+    df = job(spark, sf_small)
+    got = sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=repr)
+    assert got == expected
