@@ -10,7 +10,7 @@ fails the job (``FAILFAST``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,8 +74,12 @@ def decode_status(value: Column | str) -> Column:
     """JSON TaskStatus value to ``struct<id, action, state, tasks array<Task>>``.
 
     An absent ``tasks`` field gives an empty list, an explicit null gives null,
-    and a null status gives null.
+    and a null status gives null. The list is parsed as a variant, so the
+    active session is set to keep the last of repeated keys inside it.
     """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        active.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.from_json(quote_bare_numbers(json_text(value)), _STATUS_PARSE, JSON_OPTIONS)
     tasks = F.when(parsed["tasks"].isNull(), F.array().cast(TASKS)).otherwise(
         F.variant_get(parsed["tasks"], "$", _TASKS_DDL)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamfold.functions.headers import (CORRELATION_ID, NO_REPLY, REPLY_TOPIC_PREFIX, RETURN_TOPIC,
                                           fixed_reply_route, header, header_last, headers_of, no_headers,
@@ -41,6 +43,20 @@ def apply_worker(requests: DataFrame, worker: Worker = upper_worker, value: str
     return requests.withColumn("result", worker(F.col(value)))
 
 
+def python_worker(fn: Callable[[str], str | None]) -> Worker:
+    """Wrap a Python ``text -> text or None`` function as a worker over value bytes.
+
+    The function runs on Arrow batches in a pandas UDF: values arrive as
+    UTF-8 text (invalid bytes as U+FFFD), a null value is passed as None,
+    and an exception raised by ``fn`` fails the task and so the job.
+    """
+    def run(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: fn(v) if isinstance(v, str) else fn(None))
+
+    udf = F.pandas_udf(run, T.StringType())
+    return lambda value: udf(utf8_text(value))
+
+
 def reply_records(processed: DataFrame, result: str = "result") -> DataFrame:
     """Replies: drop null results and unrouted requests; null key, only the correlation id header."""
     cid = header_last("headers", CORRELATION_ID)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from helpers import T0, env, topic_df
 from streamfold.operators import messaging as M
 from streamfold.operators import records as R
@@ -100,3 +102,32 @@ def test_correlate_stream_and_named_readers(spark, scratch):
     assert sorted(r.offset for r in one.collect()) == [0, 1, 2]
     assert sorted(r.offset for r in two.collect()) == [3, 4, 5]
     assert sorted(r.offset for r in three.collect()) == list(range(6))
+
+
+def test_fold_stream_with_python_step(spark, scratch):
+    from streamfold.operators import tasks as TK
+    replies = [env('{"id":"%s","worker":"%d"}' % (i, w), offset=n, ts=T0 + dt.timedelta(seconds=n))
+               for n, (i, w) in enumerate([("a", 1), ("b", 1), ("a", 2), ("c", 1), ("b", 2), ("a", 1)])]
+    src = f"{scratch}/src"
+
+    def step(acc, worker):
+        return {"replies": acc["replies"] + 1, "workers": acc["workers"] + [worker]}
+
+    for _ in _two_slices(spark, replies, src):
+        stream = TK.reply_rows(J.distinct_records(spark, src, "value", "timestamp")).select(
+            "id", "timestamp", "partition", "offset", F.col("task.worker").alias("worker"))
+        J.start_fold(spark, stream, "id", ["timestamp", "partition", "offset"], "worker",
+                     {"replies": 0, "workers": []}, step, "struct<replies:long, workers:array<string>>",
+                     f"{scratch}/ck", f"{scratch}/out")
+    got = {r.key: (r.result.replies, list(r.result.workers), r.records)
+           for r in J.fold_results(spark, f"{scratch}/out", "struct<replies:long, workers:array<string>>").collect()}
+    assert got == {"a": (3, ["1", "2", "1"], 3), "b": (2, ["1", "2"], 2), "c": (1, ["1"], 1)}
+
+
+def test_python_worker_matches_column_worker(spark):
+    from streamfold.functions.text import upper_worker
+    df = spark.createDataFrame([("echo:x",), ("error:y",), (None,), ("straße",)], "v string").select(
+        F.col("v").cast("binary").alias("value"))
+    py = M.python_worker(lambda t: None if t is None or t.startswith("error:") else t.upper())
+    got = df.select(py(F.col("value")).alias("a"), upper_worker(F.col("value")).alias("b")).collect()
+    assert all(r.a == r.b for r in got)
