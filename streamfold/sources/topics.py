@@ -111,15 +111,18 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     return read_topic(df.sparkSession, path)
 
 
-def publish_routed(df: DataFrame, path: str) -> DataFrame:
+def publish_routed(df: DataFrame, path: str, rows_per_chunk: int = 1 << 20) -> DataFrame:
     """Write each row to the topic named in its ``topic`` column: one folder per topic name.
 
-    Returns all target topics read back, with the topic name restored from the
-    folder layout.
+    Rows are grouped by (topic, partition, offset range) before the write, so a
+    small topic is one file and a topic holding a large share of rows is
+    written by many tasks; files keep (partition, offset) order. Returns all
+    target topics read back, with the topic name restored from the folder layout.
     """
     spark = df.sparkSession
+    chunk = F.floor(F.col("offset") / F.lit(rows_per_chunk))
     (df.select(*[c for c in ENVELOPE_COLUMNS if c in df.columns])
-       .repartition("topic")
+       .repartition("topic", "partition", chunk)
        .sortWithinPartitions("topic", "partition", "offset")
        .write.mode("errorifexists").partitionBy("topic").parquet(path))
     return (spark.read.option("basePath", path)
