@@ -148,3 +148,20 @@ def stray_replies(replies: DataFrame, requests: DataFrame) -> DataFrame:
               .when(F.struct("partition", "offset") != F.col("_first"), F.lit("not_first")))
     return (j.select("topic", "partition", "offset", "correlation_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def rpc_latency(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per correlated, routed request: microseconds from the request to its first matching reply.
+
+    Null when no reply answers it. Requests and replies carry ``timestamp``.
+    """
+    reqs = request_headers(requests).where(F.col("correlation_id").isNotNull() & F.col("route").isNotNull())
+    first = (replies.select("topic", "partition", "offset", "timestamp",
+                            header_last("headers", CORRELATION_ID).alias("_cid"))
+             .where(F.col("_cid").isNotNull())
+             .groupBy(F.col("topic").alias("_topic"), "_cid")
+             .agg(F.min_by("timestamp", F.struct("partition", "offset")).alias("_replied")))
+    cond = (reqs["route"] == first["_topic"]) & (reqs["correlation_id"] == first["_cid"])
+    return reqs.join(first, cond, "left").select(
+        "partition", "offset", "correlation_id", "route",
+        (F.unix_micros("_replied") - F.unix_micros("timestamp")).alias("latency_us"))

@@ -94,15 +94,36 @@ def scatter_gather(status_records: DataFrame, workers: Sequence[str] = WORKERS,
     return rollup(replies, ["worker", "partition", "offset"], quorum)
 
 
-def new_tasks(status_records: DataFrame) -> DataFrame:
-    """Distinct non-null ids of INITIAL statuses, with the action and position of the first such record."""
-    first = F.min_by(F.struct("status.action", "partition", "offset"), F.struct("partition", "offset"))
+def new_tasks(status_records: DataFrame, with_time: bool = False) -> DataFrame:
+    """Distinct non-null ids of INITIAL statuses, with the action and position of the first such record.
+
+    With ``with_time`` the first record's ``timestamp`` is kept too (the
+    records must carry it).
+    """
+    fields = ["status.action", "partition", "offset"] + (["timestamp"] if with_time else [])
+    first = F.min_by(F.struct(*fields), F.struct("partition", "offset"))
     return (filter_initial(decoded_statuses(status_records))
             .where(F.col("status.id").isNotNull())
             .groupBy(F.col("status.id").alias("id"))
             .agg(first.alias("_f"))
             .select("id", F.col("_f.action").alias("action"), F.col("_f.partition").alias("partition"),
-                    F.col("_f.offset").alias("offset")))
+                    F.col("_f.offset").alias("offset"), *([F.col("_f.timestamp").alias("timestamp")] if with_time else [])))
+
+
+def reply_latency(status_records: DataFrame, reply_records: DataFrame, quorum: int = QUORUM) -> DataFrame:
+    """Per new task: time from its first INITIAL record to its first reply and to its quorum reply.
+
+    Reply ranks come from the skew-safe status changelog, so only each id's
+    first ``quorum`` replies are kept before the join with the tasks.
+    """
+    tasks = new_tasks(status_records, with_time=True)
+    ranked = status_changelog(reply_records, quorum).where(F.col("seq") <= quorum)
+    times = ranked.groupBy("id").agg(
+        F.max(F.when(F.col("seq") == 1, F.col("timestamp"))).alias("_first"),
+        F.max(F.when(F.col("seq") == quorum, F.col("timestamp"))).alias("_quorum"))
+    j = tasks.join(times, "id", "left")
+    return j.select("id", "action", (F.unix_micros("_first") - F.unix_micros("timestamp")).alias("first_reply_us"),
+                    (F.unix_micros("_quorum") - F.unix_micros("timestamp")).alias("quorum_us"))
 
 
 def replies_per_id(reply_records: DataFrame) -> DataFrame:

@@ -132,3 +132,10 @@ def header_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     from streamfold.operators.quality import header_inventory as inventory
     return inventory(request_records(spark, tables_dir))
 
+
+
+def rpc_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per correlated request: microseconds until its first matching reply, null when unanswered."""
+    reqs = records(read_topic_table(spark, tables_dir, REQUESTS), "value", "headers", "timestamp")
+    reps = records(read_topic_table(spark, tables_dir, REPLIES), "headers", "timestamp")
+    return M.rpc_latency(reqs, reps)

@@ -280,3 +280,9 @@ def scatter_gather_fixpoint(spark: SparkSession, tables_dir: str, max_rounds: in
     return (all_replies.groupBy("id").agg(F.count(F.lit(1)).alias("replies"))
             .select("id", T.quorum_state(F.col("replies")).alias("state"), "replies",
                     F.lit(rounds).cast("int").alias("rounds")))
+
+
+def reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per new task: microseconds from its first INITIAL status to its first reply and to its second."""
+    statuses = status_records(spark, tables_dir, "value", "timestamp")
+    return T.reply_latency(statuses, reply_records(spark, tables_dir))

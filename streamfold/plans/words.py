@@ -103,13 +103,28 @@ def count_changelog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_table(latest)
 
 
-def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every live word and count of the count table, registered as ``word_counts``."""
-    table = count_changelog_table(spark, tables_dir)
+def load_count_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the whole count changelog into a stored table, registered as ``word_counts``.
+
+    The latest value per key is written once; live 8-byte counts form the
+    table and keys whose last value has another length are set aside in a
+    separate table beside it.
+    """
+    latest = TB.latest_by_key(records(read_topic_table(spark, tables_dir, COUNTS), "key", "value"))
+    out = work_dir(spark, "count_table")
+    latest.write.parquet(f"{out}/latest")
+    stored = spark.read.parquet(f"{out}/latest")
+    TB.odd_length_counts(stored).write.parquet(f"{out}/set_aside")
+    table = count_table(stored)
     table.createOrReplaceTempView(COUNT_TABLE_VIEW)
     return table
 
 
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every live word and count of the count table, registered as ``word_counts``."""
+    return load_count_table(spark, tables_dir)
+
+
 def count_store_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point lookups of ``lookup_words`` in the count table loaded from the changelog topic."""
     table = table_scan(spark, tables_dir)

@@ -106,3 +106,51 @@ def test_correlate_replies_job(spark, folder):
         exp[(r["partition"], r["offset"])] = first.get((route, c)) if route else None
     got = {(r.partition, r.offset): r.reply for r in messaging.correlate_replies(spark, folder).collect()}
     assert got == exp
+
+
+def test_latency_jobs(spark, folder):
+    import json
+    statuses = sorted(_records(folder, "status_topic"), key=lambda r: (r["partition"], r["offset"]))
+    first_initial = {}
+    for r in statuses:
+        v = r["value"]
+        if v is None or v.strip() in (b"", b"null"):
+            continue
+        t = v.decode("utf-8", "replace")
+        try:
+            d = json.loads(t)
+        except ValueError:
+            continue
+        if d.get("state") == "INITIAL" and d.get("id") is not None:
+            first_initial.setdefault(d["id"], r["timestamp"])
+    replies = collections.defaultdict(list)
+    for r in _records(folder, "returns_topic"):
+        v = r["value"]
+        if v is None or v.strip() in (b"", b"null"):
+            continue
+        d = json.loads(v)
+        if d.get("id") is not None:
+            replies[d["id"]].append((r["timestamp"], r["partition"], r["offset"]))
+    us = lambda d: d.days * 86_400_000_000 + d.seconds * 1_000_000 + d.microseconds
+    exp = {}
+    for i, t0 in first_initial.items():
+        rs = sorted(replies.get(i, []))
+        exp[i] = (us(rs[0][0] - t0) if rs else None, us(rs[1][0] - t0) if len(rs) > 1 else None)
+    got = {r.id: (r.first_reply_us, r.quorum_us) for r in tasks.reply_latency(spark, folder).collect()}
+    assert got == exp
+
+    firsts = {}
+    for r in sorted(_records(folder, "replies_topic"), key=lambda r: (r["partition"], r["offset"])):
+        c = _header(r["headers"], "correlation_id")
+        if c is not None:
+            firsts.setdefault((r["topic"], c), r["timestamp"])
+    exp = {}
+    for r in _records(folder, "requests_topic"):
+        c = _header(r["headers"], "correlation_id")
+        route = _header(r["headers"], "return_topic")
+        if c is None or route in (None, "NO"):
+            continue
+        t = firsts.get((route, c))
+        exp[(r["partition"], r["offset"])] = None if t is None else us(t - r["timestamp"])
+    got = {(r.partition, r.offset): r.latency_us for r in messaging.rpc_latency(spark, folder).collect()}
+    assert got == exp
