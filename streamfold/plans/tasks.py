@@ -64,25 +64,25 @@ def task_reply(spark: SparkSession, tables_dir: str) -> DataFrame:
 def worker_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both workers answer every new task with an OK reply, written with null keys to the return topic."""
     new_work = T.filter_initial(R.decoded_statuses(status_records(spark, tables_dir, "value")))
-    replies = T.task_reply(new_work).select(
-        "partition", "offset", "worker", F.concat(F.col("topic"), F.lit("_return")).alias("reply_topic"),
-        T.reply_json().alias("value"))
+    replies = T.task_reply(new_work)
     out = work_dir(spark, "worker_service")
-    replies.write.parquet(f"{out}/replies")
-    stored = spark.read.parquet(f"{out}/replies")
-    publish(as_envelope(stored, F.col("reply_topic"), value=F.col("value")), f"{out}/{RETURN_TOPIC}")
-    return stored
+    topic = publish(as_envelope(replies, F.concat(F.col("topic"), F.lit("_return")), value=T.reply_json(),
+                                carry={"source_partition": F.col("partition"), "source_offset": F.col("offset"),
+                                       "worker": F.col("worker")}),
+                    f"{out}/{RETURN_TOPIC}", carried=True)
+    return topic.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+                        "worker", F.col("topic").alias("reply_topic"), F.col("value").cast("string").alias("value"))
 
 
 def task_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies gathered per task id; each status written as JSON keyed by id to the status topic."""
+    rolled = T.task_rollup(reply_records(spark, tables_dir))
     out = work_dir(spark, "task_rollup")
-    T.task_rollup(reply_records(spark, tables_dir)).write.parquet(f"{out}/rollup")
-    rolled = spark.read.parquet(f"{out}/rollup")
-    publish(as_envelope(rolled, STATUS_TOPIC, key=F.col("id"),
-                        value=T.status_update_json(F.col("id"), F.col("tasks"), F.col("state"))),
-            f"{out}/{STATUS_TOPIC}")
-    return rolled
+    topic = publish(as_envelope(rolled, STATUS_TOPIC, key=F.col("id"),
+                                value=T.status_update_json(F.col("id"), F.col("tasks"), F.col("state")),
+                                carry={c: F.col(c) for c in ("id", "state", "replies", "tasks")}),
+                    f"{out}/{STATUS_TOPIC}", carried=True)
+    return topic.select("id", "state", "replies", "tasks")
 
 
 def json_encode_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,13 +101,15 @@ def task_status_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each update is published to the status topic keyed by id with the reply
     that triggered it and the running count (see the package notes on lists).
     """
+    log = T.status_changelog(reply_records(spark, tables_dir))
     out = work_dir(spark, "task_status_changelog")
-    T.status_changelog(reply_records(spark, tables_dir)).write.parquet(f"{out}/changelog")
-    log = spark.read.parquet(f"{out}/changelog")
-    publish(as_envelope(log, STATUS_TOPIC, key=F.col("id"),
-                        value=T.status_update_json(F.col("id"), F.array(F.col("task")), F.col("state"))),
-            f"{out}/{STATUS_TOPIC}")
-    return log.select("partition", "offset", "id", "seq", "state")
+    topic = publish(as_envelope(log, STATUS_TOPIC, key=F.col("id"),
+                                value=T.status_update_json(F.col("id"), F.array(F.col("task")), F.col("state")),
+                                carry={"source_partition": F.col("partition"), "source_offset": F.col("offset"),
+                                       "id": F.col("id"), "seq": F.col("seq"), "state": F.col("state")}),
+                    f"{out}/{STATUS_TOPIC}", carried=True)
+    return topic.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+                        "id", "seq", "state")
 
 
 def scatter_gather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,24 +117,26 @@ def scatter_gather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Replies go to the ``_return`` topic with null keys, updates to the status
     topic keyed by id. Updates are PENDING or OK, never INITIAL, so they never
-    trigger new replies.
+    trigger new replies. The gather reads the written replies, so a retry of
+    the roll-up never runs the workers again.
     """
     statuses = status_records(spark, tables_dir, "value")
     out = work_dir(spark, "scatter_gather")
     replies = T.task_reply(T.filter_initial(R.decoded_statuses(statuses)))
-    replies.select("partition", "offset", "worker", "id", "action", "state",
-                   F.concat(F.col("topic"), F.lit("_return")).alias("reply_topic")).write.parquet(f"{out}/replies")
-    stored = spark.read.parquet(f"{out}/replies")
-    publish(as_envelope(stored, F.col("reply_topic"), value=T.reply_json()), f"{out}/{RETURN_TOPIC}")
-    gathered = T.rollup(stored.where(F.col("id").isNotNull())
-                        .withColumn("task", task_struct(F.col("id"), F.col("action"), F.col("state"), F.col("worker"))),
-                        ["worker", "partition", "offset"])
-    gathered.write.parquet(f"{out}/statuses")
-    result = spark.read.parquet(f"{out}/statuses")
-    publish(as_envelope(result, STATUS_TOPIC, key=F.col("id"),
-                        value=T.status_update_json(F.col("id"), F.col("tasks"), F.col("state"))),
-            f"{out}/{STATUS_TOPIC}")
-    return result.select("id", "state", "replies", "tasks")
+    written = publish(as_envelope(replies, F.concat(F.col("topic"), F.lit("_return")), value=T.reply_json(),
+                                  carry={"source_partition": F.col("partition"), "source_offset": F.col("offset"),
+                                         "task": task_struct(F.col("id"), F.col("action"), F.col("state"),
+                                                             F.col("worker"))}),
+                      f"{out}/{RETURN_TOPIC}", carried=True)
+    gathered = T.rollup(written.where(F.col("task.id").isNotNull())
+                        .select(F.col("task.id").alias("id"), F.col("task.worker").alias("worker"),
+                                "source_partition", "source_offset", "task"),
+                        ["worker", "source_partition", "source_offset"])
+    topic = publish(as_envelope(gathered, STATUS_TOPIC, key=F.col("id"),
+                                value=T.status_update_json(F.col("id"), F.col("tasks"), F.col("state")),
+                                carry={c: F.col(c) for c in ("id", "state", "replies", "tasks")}),
+                    f"{out}/{STATUS_TOPIC}", carried=True)
+    return topic.select("id", "state", "replies", "tasks")
 
 
 def status_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

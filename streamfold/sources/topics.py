@@ -81,12 +81,15 @@ def write_topic(df: DataFrame, path: str, mode: str = "append") -> None:
 
 def as_envelope(df: DataFrame, topic: str | Column, key: Column | None = None, value: Column | None = None,
                 headers: Column | None = None, partition: Column | None = None,
-                offset: Column | None = None) -> DataFrame:
+                offset: Column | None = None, carry: dict[str, Column] | None = None) -> DataFrame:
     """Shape rows as envelope records for a topic.
 
     ``partition`` and ``offset`` default to the Spark partition and a
     per-partition sequence, which is how an append assigns log positions;
-    the timestamp is the write time.
+    the timestamp is the write time. ``carry`` adds typed columns after the
+    envelope (for example the decoded record), so one write serves both as
+    the topic and as a table; topic readers apply the envelope schema and
+    never see them.
     """
     topic_col = F.lit(topic) if isinstance(topic, str) else topic
     out = df.select(
@@ -97,17 +100,21 @@ def as_envelope(df: DataFrame, topic: str | Column, key: Column | None = None, v
         (offset if offset is not None else F.monotonically_increasing_id()).cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         (headers if headers is not None else F.array().cast(T.ArrayType(HEADER))).alias("headers"),
+        *[c.alias(n) for n, c in (carry or {}).items()],
     )
     return out
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
+def publish(df: DataFrame, path: str, carried: bool = False) -> DataFrame:
     """Write envelope rows to a new topic version and return the topic as read back.
 
     The folder must be new for each run: a Parquet folder write either commits
     all of its files or none, so a retried job never leaves a second copy.
+    With ``carried`` the read-back keeps the columns carried after the envelope.
     """
     df.write.mode("errorifexists").parquet(path)
+    if carried:
+        return df.sparkSession.read.parquet(path)
     return read_topic(df.sparkSession, path)
 
 
