@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfold.functions.codec import TASKS, encode_json, status_struct, task_struct
+from streamfold.functions.codec import TASKS, decode_status, task_struct
 from streamfold.operators import records as R
 from streamfold.operators import tasks as T
 from streamfold.operators.tables import latest_by_key
 from streamfold.session import work_dir
-from streamfold.sources.topics import (ENVELOPE_COLUMNS, as_envelope, key_text, publish, read_topic,
+from streamfold.sources.topics import (ENVELOPE_COLUMNS, as_envelope, key_text, publish,
                                        read_topic_table, records)
 
 STATUS = "status_topic"
@@ -153,7 +153,7 @@ def status_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current status of every task id: the last record per key decides; tombstones delete."""
     latest = latest_by_key(status_records(spark, tables_dir))
-    s = latest.select(key_text("key").alias("id"), R.decode_status("value").alias("status"))
+    s = latest.select(key_text("key").alias("id"), decode_status("value").alias("status"))
     return s.select("id", F.col("status.action").alias("action"), F.col("status.state").alias("state"),
                     F.size("status.tasks").alias("_n")).select(
         "id", "action", "state", F.when(F.col("_n") < 0, F.lit(None)).otherwise(F.col("_n")).cast("int").alias("replies"))
