@@ -10,6 +10,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from streamfold.sources.writes import exists
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a provider.
+
+    Dedup positions, running counts and latest values grow with the data;
+    RocksDB keeps them on local disk with changelog checkpoints instead of in
+    executor memory. The provider is fixed per checkpoint, so it is set before
+    a query first starts.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start ``writer`` from ``checkpoint``, process everything available, then stop.
 

@@ -20,11 +20,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from streamfold.functions.codec import decode_long, encode_long
 from streamfold.operators.words import tokenize
 from streamfold.sources.topics import POSITION, read_topic_stream
-from streamfold.streaming.runner import batch_folder_sink, read_batches, run_available
+from streamfold.streaming.runner import batch_folder_sink, prepare, read_batches, run_available
 
 
 def stream_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Tokens of a streaming text topic, one row per token of each distinct record."""
+    prepare(spark)
     recs = read_topic_stream(spark, source).select(*POSITION, "value").dropDuplicates(POSITION)
     return tokenize(recs)
 

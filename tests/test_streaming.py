@@ -131,3 +131,12 @@ def test_python_worker_matches_column_worker(spark):
     py = M.python_worker(lambda t: None if t is None or t.startswith("error:") else t.upper())
     got = df.select(py(F.col("value")).alias("a"), upper_worker(F.col("value")).alias("b")).collect()
     assert all(r.a == r.b for r in got)
+
+
+def test_bounded_redelivery_horizon(spark, scratch):
+    rows = [env('{"id":"t%d","state":"INITIAL"}' % i, key=f"t{i}", offset=i, ts=T0 + dt.timedelta(minutes=i))
+            for i in range(8)]
+    for _ in _two_slices(spark, rows, f"{scratch}/src"):
+        J.start_json_rewrite(spark, f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out", horizon="1 hour")
+    got = sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == list(range(8))
