@@ -14,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamfold.functions.text import utf8_text
+from streamfold.functions.text import bind, utf8_text
 
 TASK_FIELDS = ("id", "action", "state", "worker")
 TASK = T.StructType([T.StructField(n, T.StringType()) for n in TASK_FIELDS])
@@ -52,17 +52,19 @@ def _col(c: Column | str) -> Column:
 
 def json_text(value: Column | str) -> Column:
     """The JSON text of a record value, or null for a null, blank or literal ``null`` value."""
-    text = utf8_text(value)
-    bare = F.btrim(text, F.lit(" \t\r\n"))
-    return F.when(bare.isNull() | (bare == "") | (bare == "null"), F.lit(None).cast("string")).otherwise(text)
+    def blank_to_null(text: Column) -> Column:
+        bare = F.btrim(text, F.lit(" \t\r\n"))
+        return F.when(bare.isNull() | (bare == "") | (bare == "null"), F.lit(None).cast("string")).otherwise(text)
+    return bind(utf8_text(value), blank_to_null)
 
 
 def quote_bare_numbers(text: Column) -> Column:
     """Rewrite bare JSON numbers as strings holding their exact text; strings are untouched."""
-    marked = F.regexp_replace(text, _JSON_TOKEN, f"$1{_MARK}$2{_MARK}")
-    quoted = F.regexp_replace(F.regexp_replace(marked, _MARK + _MARK, ""), _MARK, '"')
-    needs = text.rlike(_NUMBER_HINT) & ~text.contains(_MARK)
-    return F.when(needs, quoted).otherwise(text)
+    def quote(t: Column) -> Column:
+        marked = F.regexp_replace(t, _JSON_TOKEN, f"$1{_MARK}$2{_MARK}")
+        quoted = F.regexp_replace(F.regexp_replace(marked, _MARK + _MARK, ""), _MARK, '"')
+        return F.when(t.rlike(_NUMBER_HINT) & ~t.contains(_MARK), quoted).otherwise(t)
+    return bind(text, quote)
 
 
 def decode_task(value: Column | str) -> Column:
@@ -81,13 +83,13 @@ def decode_status(value: Column | str) -> Column:
     if active is not None:
         active.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.from_json(quote_bare_numbers(json_text(value)), _STATUS_PARSE, JSON_OPTIONS)
-    tasks = F.when(parsed["tasks"].isNull(), F.array().cast(TASKS)).otherwise(
-        F.variant_get(parsed["tasks"], "$", _TASKS_DDL)
-    )
-    return F.when(parsed.isNull(), F.lit(None).cast(STATUS)).otherwise(
-        F.struct(parsed["id"].alias("id"), parsed["action"].alias("action"),
-                 parsed["state"].alias("state"), tasks.alias("tasks"))
-    )
+
+    def shape(p: Column) -> Column:
+        tasks = F.when(p["tasks"].isNull(), F.array().cast(TASKS)).otherwise(F.variant_get(p["tasks"], "$", _TASKS_DDL))
+        return F.when(p.isNull(), F.lit(None).cast(STATUS)).otherwise(
+            F.struct(p["id"].alias("id"), p["action"].alias("action"), p["state"].alias("state"),
+                     tasks.alias("tasks")))
+    return bind(parsed, shape)
 
 
 def encode_json(record: Column) -> Column:

@@ -17,6 +17,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` as a lambda variable.
+
+    Catalyst does not share a subexpression between a CASE condition and its
+    branches, so a value referenced in several branches would be computed once
+    per reference. A one-element ``transform`` is a let-binding: the value is
+    computed once per row. The lambda runs interpreted, so this pays off only
+    for expensive values such as a JSON parse, not for cheap string functions.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def utf8_text(value: Column | str) -> Column:
     """Bytes as text; each invalid UTF-8 sequence becomes U+FFFD, null stays null."""
     return F.make_valid_utf8(_col(value).cast("string"))
