@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamfold.functions.text import first_invalid_utf8_byte, is_valid_utf8
 from streamfold.operators.ordered import DEFAULT_OFFSET_SPAN, attach_scalar, offset_bucket, prior_max
-from streamfold.sources.topics import key_text, records
+from streamfold.sources.topics import key_text
 
 
 def partition_offsets(rows: DataFrame) -> DataFrame:
@@ -38,21 +38,32 @@ def late_records(recs: DataFrame, span: int = DEFAULT_OFFSET_SPAN) -> DataFrame:
 
 
 def quality_report(rows: DataFrame, source: str, span: int = DEFAULT_OFFSET_SPAN) -> DataFrame:
-    """Data-quality figures of one topic table, copies counted once."""
-    recs = records(rows, "key", "value", "timestamp", "headers")
-    late = late_records(recs.select("topic", "partition", "offset", "timestamp"), span)
-    figures = recs.agg(
+    """Data-quality figures of one topic table, copies counted once.
+
+    Copies of a record are whole-row equal, so the per-record flags are
+    computed first and only the position, timestamp and flags go through the
+    dedup and the late-record scan, never the values or headers.
+    """
+    flags = rows.select(
+        "topic", "partition", "offset", "timestamp",
+        F.col("key").isNull().alias("_null_key"),
+        F.col("value").isNull().alias("_null_value"),
+        (F.length("value") == 0).alias("_empty"),
+        (F.col("value").isNotNull() & ~is_valid_utf8("value")).alias("_invalid"),
+        (F.size("headers") > 0).alias("_headers"),
+    ).distinct()
+    scanned = prior_max(flags, keys=["topic", "partition"], order="offset", value="timestamp",
+                        bucket=offset_bucket("offset", span), name="_prior")
+    return scanned.agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_if(F.length("value") == 0).alias("empty_values"),
-        F.count_if(F.col("value").isNotNull() & ~is_valid_utf8("value")).alias("invalid_utf8"),
-        F.count_if(F.size("headers") > 0).alias("with_headers"),
-    )
-    late_n = late.agg(F.count(F.lit(1)).alias("late"))
-    return attach_scalar(figures, late_n).select(
-        F.lit(source).alias("source"), "records", "null_keys", "null_values", "empty_values", "invalid_utf8",
-        "late", "with_headers")
+        F.count_if("_null_key").alias("null_keys"),
+        F.count_if("_null_value").alias("null_values"),
+        F.count_if("_empty").alias("empty_values"),
+        F.count_if("_invalid").alias("invalid_utf8"),
+        F.count_if(F.col("timestamp") < F.col("_prior")).alias("late"),
+        F.count_if("_headers").alias("with_headers"),
+    ).select(F.lit(source).alias("source"), "records", "null_keys", "null_values", "empty_values", "invalid_utf8",
+             "late", "with_headers")
 
 
 def split_invalid_utf8(recs: DataFrame) -> tuple[DataFrame, DataFrame]:

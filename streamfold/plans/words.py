@@ -63,13 +63,19 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-token running counts, kept as a table and published as a count topic keyed by word."""
+    """Per-token running counts, published as a count topic keyed by word (8-byte values).
+
+    One write: the topic records carry the token's position, word and count
+    beside the envelope, and the result is read back from it.
+    """
+    log = W.word_changelog(line_tokens(spark, tables_dir))
     out = work_dir(spark, "word_count_changelog")
-    W.word_changelog(line_tokens(spark, tables_dir)).write.parquet(f"{out}/changelog")
-    log = spark.read.parquet(f"{out}/changelog")
-    publish(as_envelope(log, COUNT_TOPIC, key=F.col("word").cast("binary"), value=encode_long("count"),
-                        partition=F.col("partition")), f"{out}/{COUNT_TOPIC}")
-    return log
+    topic = publish(as_envelope(log, COUNT_TOPIC, key=F.col("word").cast("binary"), value=encode_long("count"),
+                                partition=F.col("partition"),
+                                carry={"source_offset": F.col("offset"), "pos": F.col("pos"), "word": F.col("word"),
+                                       "count": F.col("count")}),
+                    f"{out}/{COUNT_TOPIC}", carried=True)
+    return topic.select("partition", F.col("source_offset").alias("offset"), "pos", "word", "count")
 
 
 def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
