@@ -22,7 +22,7 @@ def bind(value: Column, body) -> Column:
 
     Catalyst does not share a subexpression between a CASE condition and its
     branches, so a value referenced in several branches would be computed once
-    per reference. A one-element ``transform`` is a let-binding: the value is
+    per use. A one-element ``transform`` is a let-binding: the value is
     computed once per row. The lambda runs interpreted, so this pays off only
     for expensive values such as a JSON parse, not for cheap string functions.
     """

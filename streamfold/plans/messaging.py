@@ -16,7 +16,7 @@ REPLIES = "replies_topic"
 REQUEST_TOPIC = "work-requests"
 ONE_WAY_RETURN_TOPIC = "results-a"
 
-# Reference SQL (DuckDB): per header name of the request topic, records carrying
+# The same result as DuckDB SQL: per header name of the request topic, records carrying
 # it, occurrences, records repeating it and null values.
 HEADER_INVENTORY_SQL = """
 WITH recs AS (SELECT DISTINCT topic, "partition", "offset", headers FROM requests_topic),

@@ -18,7 +18,7 @@ RETURNS = "returns_topic"
 STATUS_TOPIC = "task-status"
 RETURN_TOPIC = "task-status_return"
 
-# Reference SQL (DuckDB): every status record delivered to workers 1 and 2.
+# The same result as DuckDB SQL: every status record delivered to workers 1 and 2.
 FAN_OUT_SQL = """
 SELECT "partition", "offset", w.worker
 FROM (SELECT DISTINCT topic, "partition", "offset" FROM status_topic)

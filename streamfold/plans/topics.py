@@ -19,7 +19,7 @@ TOPIC_TABLES = ("lines_topic", "counts_topic", "tasks_topic", "status_topic", "r
                 "requests_topic", "replies_topic")
 LINES = "lines_topic"
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results as DuckDB SQL over the same tables (registered as views under their names).
 
 # Offset range, records, gaps and redelivered copies per topic partition.
 PARTITION_OFFSETS_SQL = """

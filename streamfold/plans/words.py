@@ -23,7 +23,7 @@ COUNTS = "counts_topic"
 COUNT_TOPIC = "word-counts"
 COUNT_TABLE_VIEW = "word_counts"
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results as DuckDB SQL over the same tables (registered as views under their names).
 
 # Records per non-null key of the text topic, copies counted once.
 COUNT_BY_KEY_SQL = """

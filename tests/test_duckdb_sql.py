@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Jobs compared with the same results written as DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, sf_small, name, job, sql):
+def test_job_equals_duckdb_sql(spark, sf_small, name, job, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

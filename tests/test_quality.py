@@ -24,6 +24,7 @@ def test_late_records(spark):
 
 
 def test_quarantine_and_report(spark):
+    # b"a\xffb" is deliberately corrupted UTF-8, made up for the test
     rows = [env(b"ok", key="k", offset=0), env(b"a\xffb", offset=1), env(None, offset=2), env(b"", offset=3,
             headers=[("h", "1")]), env(b"a\xffb", offset=1)]
     df = topic_df(spark, rows)

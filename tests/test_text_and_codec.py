@@ -20,6 +20,8 @@ def test_word_tokens_follow_the_java_split_rule(spark):
 
 
 def test_invalid_utf8_is_replaced_and_located(spark):
+    # deliberately corrupted byte strings, made up for the test: a stray byte,
+    # an encoded surrogate and an overlong slash
     rows = [(b"a\xffb",), (b"\xed\xa0\x80",), (b"\xc0\xaf",), ("caf\u00e9".encode(),), (b"",), (None,)]
     df = spark.createDataFrame(rows, "b binary")
     out = df.select(text.utf8_text("b").alias("t"), text.is_valid_utf8("b").alias("ok"),
@@ -48,6 +50,7 @@ def test_decode_task_cases(spark):
                    (None, "a: 1, b\"2, 3", None, None), ("\u00e9t\u00e9", None, None, None)]
 
 
+# malformed JSON values, made up for the test
 @pytest.mark.parametrize("bad", ["{bad", '[{"id":"a"}]', '"text"'])
 def test_malformed_task_fails_the_job(spark, bad):
     df = spark.createDataFrame([(bad,)], "v string")
