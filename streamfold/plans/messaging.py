@@ -39,11 +39,13 @@ def reply_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's return topic and correlation id: the last header of each name, as text."""
     return M.request_headers(request_records(spark, tables_dir)).select(
         "partition", "offset", "return_topic", "correlation_id")
 
 
 def reply_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each request's reply goes: its return_topic header unless NO, and the typed worker's fixed route."""
     return M.routes(request_records(spark, tables_dir))
 
 
@@ -78,14 +80,17 @@ def request_reply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def correlate_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each correlated request with the first reply on its return topic carrying its id, or null."""
     return M.correlate(request_records(spark, tables_dir), reply_records(spark, tables_dir))
 
 
 def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlated, routed requests that no reply on their return topic answers."""
     return M.unanswered(request_records(spark, tables_dir), reply_records(spark, tables_dir))
 
 
 def stray_rpc_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies no correlated request takes as its answer, with the reason."""
     return M.stray_replies(reply_records(spark, tables_dir), request_records(spark, tables_dir))
 
 
@@ -129,6 +134,7 @@ def rpc_call_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per header name of the request topic: records carrying it, occurrences, repeats and null values."""
     from streamfold.operators.quality import header_inventory as inventory
     return inventory(request_records(spark, tables_dir))
 

@@ -42,11 +42,13 @@ def console_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_decode_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status values decoded as TaskStatus: id, action, state and the nested list of replies."""
     s = R.decoded_statuses(status_records(spark, tables_dir, "value"))
     return s.select("partition", "offset", *[F.col(f"status.{f}").alias(f) for f in ("id", "action", "state", "tasks")])
 
 
 def filter_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status records that are new work: decoded state exactly INITIAL."""
     s = T.filter_initial(R.decoded_statuses(status_records(spark, tables_dir, "value")))
     return s.select("partition", "offset", F.col("status.id").alias("id"), F.col("status.action").alias("action"))
 
@@ -57,6 +59,7 @@ def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def task_reply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each worker's OK reply (id and action copied) to each new task on the status topic."""
     new_work = T.filter_initial(R.decoded_statuses(status_records(spark, tables_dir, "value")))
     return T.task_reply(new_work).select("partition", "offset", "worker", "id", "action", "state")
 
@@ -169,6 +172,7 @@ def topic_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rekey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worker replies re-keyed by the task id inside their JSON value; replies without an id are dropped."""
     return R.rekey(records(read_topic_table(spark, tables_dir, RETURNS), "value"))
 
 

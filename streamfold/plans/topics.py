@@ -112,10 +112,12 @@ def all_topic_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition over all topic tables: offset range, records, gaps and redelivered copies."""
     return Q.partition_offsets(all_topic_rows(spark, tables_dir))
 
 
 def topic_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic table: records, null keys and values, empty and invalid UTF-8 values, late records, records with headers."""
     reports = [Q.quality_report(read_topic_table(spark, tables_dir, t), t) for t in TOPIC_TABLES]
     return reduce(DataFrame.unionByName, reports)
 
@@ -131,9 +133,11 @@ def invalid_utf8_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def out_of_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the text topic stamped earlier than a lower offset of their partition, with how late they are."""
     recs = records(read_topic_table(spark, tables_dir, LINES), "timestamp")
     return Q.late_records(recs).select("partition", "offset", "timestamp", "lateness_us")
 
 
 def topic_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record keys of the text topic that carry at least 1% of its records."""
     return Q.key_skew(records(read_topic_table(spark, tables_dir, LINES), "key"), 0.01)

@@ -48,6 +48,7 @@ def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token of the text topic: partition, offset, 0-based position in its record, word."""
     return line_tokens(spark, tables_dir)
 
 
@@ -79,18 +80,22 @@ def word_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time number of records per record key of the text topic (null keys dropped)."""
     return _count_by_key(records(read_topic_table(spark, tables_dir, LINES), "key"))
 
 
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most frequent words of the text topic, ranked by count then word."""
     return W.top_words(W.count_words(line_tokens(spark, tables_dir)), 100)
 
 
 def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct words in the text topic (HyperLogLog++, about 1% error)."""
     return W.distinct_words_approx(line_tokens(spark, tables_dir))
 
 
 def heavy_hitter_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words holding at least 0.1% of all tokens, with counts within 0.01% of the tokens, from bounded memory."""
     return W.heavy_hitters(line_tokens(spark, tables_dir), share=0.001, error=0.0001)
 
 
