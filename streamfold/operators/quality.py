@@ -51,7 +51,7 @@ def quality_report(rows: DataFrame, source: str, span: int = DEFAULT_OFFSET_SPAN
         (F.length("value") == 0).alias("_empty"),
         (F.col("value").isNotNull() & ~is_valid_utf8("value")).alias("_invalid"),
         (F.size("headers") > 0).alias("_headers"),
-    ).distinct()
+    ).repartition("topic", "partition", "offset").distinct()
     scanned = prior_max(flags, keys=["topic", "partition"], order="offset", value="timestamp",
                         bucket=offset_bucket("offset", span), name="_prior")
     return scanned.agg(

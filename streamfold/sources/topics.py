@@ -59,13 +59,14 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 def records(df: DataFrame, *columns: str) -> DataFrame:
     """One row per record: drop redelivered copies of a ``(topic, partition, offset)``.
 
-    Copies of a record are whole-row equal, so a keyless ``distinct`` over the
-    position plus the wanted columns is exact. It plans as a hash aggregate with
-    a map-side partial step, so each record crosses the shuffle about once, and
-    only the selected columns are read from the scan.
+    Copies of a record are whole-row equal, so a ``distinct`` over the position
+    plus the wanted columns is exact, and only those columns are read from the
+    scan. Rows are shuffled by position alone (unique, so never skewed) and
+    deduplicated with a hash aggregate after the shuffle: copies are rare, so
+    a map-side partial step would hash every row for almost no reduction.
     """
     wanted = list(dict.fromkeys([*POSITION, *columns])) if columns else ENVELOPE_COLUMNS
-    return df.select(*wanted).distinct()
+    return df.select(*wanted).repartition(*POSITION).distinct()
 
 
 def key_text(col: Column | str = "key") -> Column:
