@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,12 +50,14 @@ def count_records(counts: DataFrame, word: str = "word", count: str = "count") -
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words; ties by word in UTF-8 byte order.
 
-    Planned as a per-partition top-k merged once (TakeOrderedAndProject); the
-    rank is numbered on the at most ``k`` rows left.
+    Planned as a per-partition top-k merged once (TakeOrderedAndProject). The
+    at most ``k`` rows left are ranked by sorting them as one bounded array,
+    so no window runs over an unpartitioned input.
     """
     top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
-    ranked = Window.orderBy(F.col("count").desc(), F.col("word").asc())
-    return top.select(F.row_number().over(ranked).alias("rank"), "word", "count")
+    entry = F.struct((-F.col("count")).alias("neg"), F.col("word").alias("word"))
+    ranked = top.agg(F.sort_array(F.collect_list(entry)).alias("l")).select(F.posexplode("l").alias("i", "e"))
+    return ranked.select((F.col("i") + 1).alias("rank"), F.col("e.word").alias("word"), (-F.col("e.neg")).alias("count"))
 
 
 def distinct_words_approx(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:

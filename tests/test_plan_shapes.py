@@ -26,3 +26,12 @@ def test_scan_prunes_columns(spark, sf_small):
 def test_word_count_aggregates_partially(spark, sf_small):
     plan = _plan(words.top_words(spark, sf_small))
     assert plan.count("HashAggregate") >= 2
+
+
+@pytest.mark.parametrize("job", [words.word_count, words.top_words, words.word_count_changelog, tasks.scatter_gather,
+                                 tasks.task_status_changelog, records.json_rewrite, messaging.request_reply])
+def test_no_unkeyed_window(spark, sf_small, job):
+    df = job(spark, sf_small)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "Window [" not in plan or "SinglePartition" not in plan
