@@ -154,3 +154,23 @@ def kafka_write_options(bootstrap: str, topic: str | None = None) -> dict[str, s
     if topic is not None:
         opts["topic"] = topic
     return opts
+
+
+def read_kafka(spark: SparkSession, bootstrap: str, topics: str, stream: bool = False,
+               starting: str = "earliest") -> DataFrame:
+    """Read topics from a broker with Spark's Kafka source, as envelope rows.
+
+    Needs the Kafka connector on the classpath; the rows then feed every
+    operator here exactly as Parquet dumps do.
+    """
+    reader = spark.readStream if stream else spark.read
+    rows = reader.format("kafka").options(**kafka_read_options(bootstrap, topics, starting)).load()
+    return rows.select(*ENVELOPE_COLUMNS)
+
+
+def write_kafka(df: DataFrame, bootstrap: str, topic: str | None = None) -> None:
+    """Write envelope rows to a broker; without ``topic`` each row's ``topic`` column routes it."""
+    cols = [c for c in ("key", "value", "headers") if c in df.columns]
+    if topic is None:
+        cols.append("topic")
+    df.select(*cols).write.format("kafka").options(**kafka_write_options(bootstrap, topic)).save()
