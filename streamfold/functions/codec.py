@@ -67,9 +67,41 @@ def quote_bare_numbers(text: Column) -> Column:
     return bind(text, quote)
 
 
+def holds_nested_value(text: Column, parsed: Column, fields) -> Column:
+    """True when a string field of ``parsed`` held a JSON object or array.
+
+    Spark reads an object in a string field as its JSON text. Only rows where
+    some field's text starts with ``{`` or ``[`` are parsed again, as variants,
+    to tell such a value from a string that merely starts that way.
+    """
+    suspect = F.lit(False)
+    nested = F.lit(False)
+    again = F.from_json(text, ", ".join(f"{f} variant" for f in fields), JSON_OPTIONS)
+    for f in fields:
+        suspect = suspect | F.coalesce(F.substring(parsed[f], 1, 1).isin("{", "["), F.lit(False))
+        nested = nested | F.coalesce(F.schema_of_variant(again[f]).rlike("^(OBJECT|ARRAY)"), F.lit(False))
+    return F.when(suspect, nested).otherwise(F.lit(False))
+
+
+def has_trailing_text(text: Column) -> Column:
+    """True when something other than blanks follows the closing brace of the object."""
+    return F.coalesce(~F.btrim(text, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+
+
+_NESTED_VALUE = "malformed record: not one JSON object, or an object or array in a string field"
+
+
 def decode_task(value: Column | str) -> Column:
-    """JSON Task value (bytes or text) to ``struct<id, action, state, worker>``; null for a null Task."""
-    return F.from_json(quote_bare_numbers(json_text(value)), TASK, JSON_OPTIONS)
+    """JSON Task value (bytes or text) to ``struct<id, action, state, worker>``; null for a null Task.
+
+    A value with an object or array in one of its string fields fails the job.
+    """
+    def parse(text: Column) -> Column:
+        def verify(p: Column) -> Column:
+            bad = has_trailing_text(text) | holds_nested_value(text, p, TASK_FIELDS)
+            return F.when(bad, F.raise_error(F.lit(_NESTED_VALUE))).otherwise(p)
+        return bind(F.from_json(text, TASK, JSON_OPTIONS), verify)
+    return bind(quote_bare_numbers(json_text(value)), parse)
 
 
 def decode_status(value: Column | str) -> Column:
@@ -77,19 +109,24 @@ def decode_status(value: Column | str) -> Column:
 
     An absent ``tasks`` field gives an empty list, an explicit null gives null,
     and a null status gives null. The list is parsed as a variant, so the
-    active session is set to keep the last of repeated keys inside it.
+    active session is set to keep the last of repeated keys inside it. An
+    object or array in a string field fails the job.
     """
     active = SparkSession.getActiveSession()
     if active is not None:
         active.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = F.from_json(quote_bare_numbers(json_text(value)), _STATUS_PARSE, JSON_OPTIONS)
-
-    def shape(p: Column) -> Column:
-        tasks = F.when(p["tasks"].isNull(), F.array().cast(TASKS)).otherwise(F.variant_get(p["tasks"], "$", _TASKS_DDL))
-        return F.when(p.isNull(), F.lit(None).cast(STATUS)).otherwise(
-            F.struct(p["id"].alias("id"), p["action"].alias("action"), p["state"].alias("state"),
-                     tasks.alias("tasks")))
-    return bind(parsed, shape)
+    def parse(text: Column) -> Column:
+        def shape(p: Column) -> Column:
+            tasks = F.when(p["tasks"].isNull(), F.array().cast(TASKS)).otherwise(
+                F.variant_get(p["tasks"], "$", _TASKS_DDL))
+            status = F.struct(p["id"].alias("id"), p["action"].alias("action"), p["state"].alias("state"),
+                              tasks.alias("tasks"))
+            return (F.when(p.isNull(), F.lit(None).cast(STATUS))
+                    .when(has_trailing_text(text) | holds_nested_value(text, p, ("id", "action", "state")),
+                          F.raise_error(F.lit(_NESTED_VALUE)))
+                    .otherwise(status))
+        return bind(F.from_json(text, _STATUS_PARSE, JSON_OPTIONS), shape)
+    return bind(quote_bare_numbers(json_text(value)), parse)
 
 
 def encode_json(record: Column) -> Column:

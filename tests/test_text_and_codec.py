@@ -51,13 +51,25 @@ def test_decode_task_cases(spark):
 
 
 # malformed JSON values, made up for the test
-@pytest.mark.parametrize("bad", ["{bad", '[{"id":"a"}]', '"text"'])
+@pytest.mark.parametrize("bad", ["{bad", '[{"id":"a"}]', '"text"', '{"id":{"a":1}}', '{"worker":[1]}',
+                                 '{"id":"a"} trailing'])
 def test_malformed_task_fails_the_job(spark, bad):
     df = spark.createDataFrame([(bad,)], "v string")
     with pytest.raises(Exception):
         df.select(codec.decode_task("v")).collect()
 
 
+def test_malformed_status_fails_the_job(spark):
+    df = spark.createDataFrame([('{"state":{"x":1},"tasks":[]}',)], "v string")
+    with pytest.raises(Exception):
+        df.select(codec.decode_status("v")).collect()
+
+
+def test_strings_that_look_nested_are_kept(spark):
+    df = spark.createDataFrame([('{"id":"{not json","action":"[x]"}',)], "v string")
+    assert tuple(df.select(codec.decode_task("v")).first()[0]) == ("{not json", "[x]", None, None)
+
+
 def test_decode_status_tells_absent_from_null_tasks(spark):
     values = ['{"id":"a"}', '{"id":"a","tasks":null}', None,
               '{"id":"b","state":"OK","tasks":[{"id":"b","worker":"1"},{"worker":2.50,"worker":"3"}]}']
