@@ -18,7 +18,29 @@ RETURNS = "returns_topic"
 STATUS_TOPIC = "task-status"
 RETURN_TOPIC = "task-status_return"
 
-# The same result as DuckDB SQL: every status record delivered to workers 1 and 2.
+# The same results as DuckDB SQL over the same tables. Reply values are compact
+# JSON objects, so DuckDB's JSON reader decodes them as the record decoder does.
+REPLY_JSON_SQL = """
+recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM returns_topic),
+t AS (SELECT "timestamp",
+             CASE WHEN value IS NULL OR trim(decode(value)) IN ('', 'null') THEN NULL ELSE decode(value)::JSON END AS j
+      FROM recs)"""
+
+# (id, worker) pairs with two or more replies, first and last reply time.
+DUPLICATE_REPLIES_SQL = "WITH " + REPLY_JSON_SQL + """
+SELECT j->>'$.id' AS id, j->>'$.worker' AS worker, count(*) AS replies,
+       min("timestamp") AS first_at, max("timestamp") AS last_at
+FROM t WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
+"""
+
+# Per worker: replies, distinct task ids, replies not exactly OK.
+WORKER_REPLY_STATS_SQL = "WITH " + REPLY_JSON_SQL + """
+SELECT j->>'$.worker' AS worker, count(*) AS replies, count(DISTINCT j->>'$.id') AS tasks,
+       count(*) FILTER (WHERE (j->>'$.state') IS DISTINCT FROM 'OK') AS not_ok
+FROM t WHERE j IS NOT NULL GROUP BY ALL
+"""
+
+# Every status record delivered to workers 1 and 2.
 FAN_OUT_SQL = """
 SELECT "partition", "offset", w.worker
 FROM (SELECT DISTINCT topic, "partition", "offset" FROM status_topic)

@@ -17,6 +17,8 @@ CASES = [
     ("count_by_key", words.count_by_key, words.COUNT_BY_KEY_SQL),
     ("latest_by_key", words.latest_by_key, words.LATEST_BY_KEY_SQL),
     ("fan_out", tasks.fan_out, tasks.FAN_OUT_SQL),
+    ("duplicate_replies", tasks.duplicate_replies, tasks.DUPLICATE_REPLIES_SQL),
+    ("worker_reply_stats", tasks.worker_reply_stats, tasks.WORKER_REPLY_STATS_SQL),
     ("header_inventory", messaging.header_inventory, messaging.HEADER_INVENTORY_SQL),
 ]
 TABLES = ["lines_topic", "counts_topic", "tasks_topic", "status_topic", "returns_topic", "requests_topic",
@@ -33,8 +35,17 @@ def _norm(v):
     return v
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables not found")
+    return path
+
+
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_duckdb_sql(spark, sf_small, name, job, sql):
+def test_job_equals_duckdb_sql(spark, folder, name, job, sql):
+    sf_small = folder
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
