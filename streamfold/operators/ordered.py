@@ -35,14 +35,25 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     the key's rows in earlier buckets plus the rank within the bucket. Rows are
     shuffled once, by (key, bucket), for the local ranks and the join with the
     per-key prefix; the per-bucket counts shuffle only map-side partial counts.
+    With several bucket levels the prefix is summed level by level, so each
+    window holds the buckets of one level (offset ranges of one partition, or
+    the partitions of a key), never their product.
     """
     bnames = [f"_b{i}" for i in range(len(buckets))]
     with_b = df.select("*", *[b.alias(n) for b, n in zip(buckets, bnames)])
-    per_bucket = with_b.groupBy(*keys, *bnames).agg(F.count(F.lit(1)).alias("_n"))
+    counts = with_b.groupBy(*keys, *bnames).agg(F.count(F.lit(1)).alias("_n"))
+    prefix = None
+    for level in range(len(bnames) - 1, -1, -1):
+        outer, here = bnames[:level], bnames[level]
+        totals = counts if level == len(bnames) - 1 else counts.groupBy(*keys, *outer, here).agg(F.sum("_n").alias("_n"))
+        earlier = Window.partitionBy(*keys, *outer).orderBy(here).rowsBetween(Window.unboundedPreceding, -1)
+        step = totals.select(*keys, *outer, here,
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(f"_p{level}"))
+        prefix = step if prefix is None else prefix.join(step, [*keys, *outer, here])
+    prefix = prefix.select(*keys, *bnames, sum((F.col(f"_p{i}") for i in range(len(bnames))), F.lit(0))
+                           .alias("_before"))
     within = Window.partitionBy(*keys, *bnames).orderBy(*order)
     ranked = with_b.repartition(*keys, *bnames).withColumn("_r", F.row_number().over(within))
-    earlier = Window.partitionBy(*keys).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(*keys, *bnames, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     joined = ranked.join(prefix, [*keys, *bnames])
     return joined.withColumn(name, (F.col("_before") + F.col("_r")).cast("long")).drop("_before", "_r", *bnames)
 
