@@ -133,18 +133,36 @@ def replies_per_id(reply_records: DataFrame) -> DataFrame:
 
 def fold_by_key(df: DataFrame, key: str, order: Sequence[str], value: Column,
                 zero: Column, step: Callable[[Column, Column], Column],
-                finish: Callable[[Column], Column] | None = None) -> DataFrame:
+                finish: Callable[[Column], Column] | None = None,
+                combine: Callable[[Column, Column], Column] | None = None,
+                bucket: Column | None = None) -> DataFrame:
     """Ordered fold of each key's rows: ``step(acc, value)`` from ``zero`` in ``order``.
 
-    The fold is sequential, so each key's values are gathered (partially on the
-    map side) and folded once in the JVM with the ``aggregate`` higher-order
-    function; no row goes through Python.
+    Without ``combine`` the fold is sequential: each key's values are gathered
+    (partially on the map side) and folded once in the JVM with the
+    ``aggregate`` higher-order function; no row goes through Python.
+
+    With an associative ``combine(acc, acc)`` (``zero`` its identity) and a
+    ``bucket`` expression non-decreasing along ``order``, each (key, bucket) is
+    folded on its own and only the per-bucket results are gathered and
+    combined per key in bucket order, so a key holding a large share of rows
+    never has its rows in one task.
     """
+    def fold(values: Column, start: Column, fn) -> Column:
+        return F.aggregate(values, start, fn)
+
+    def finished(acc: Column) -> Column:
+        return acc if finish is None else finish(acc)
+
+    if combine is None or bucket is None:
+        entry = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], value.alias("_v"))
+        gathered = df.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("_l"))
+        folded = fold(F.transform("_l", lambda e: e["_v"]), zero, step)
+        return gathered.select(key, finished(folded).alias("result"))
     entry = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], value.alias("_v"))
-    gathered = df.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("_l"))
-    values = F.transform("_l", lambda e: e["_v"])
-    if finish is None:
-        folded = F.aggregate(values, zero, step)
-    else:
-        folded = F.aggregate(values, zero, step, finish)
-    return gathered.select(key, folded.alias("result"))
+    per_bucket = (df.withColumn("_bk", bucket)
+                  .groupBy(key, "_bk").agg(F.sort_array(F.collect_list(entry)).alias("_l"))
+                  .select(key, "_bk", fold(F.transform("_l", lambda e: e["_v"]), zero, step).alias("_acc")))
+    gathered = per_bucket.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_bk", "_acc"))).alias("_l"))
+    folded = fold(F.transform("_l", lambda e: e["_acc"]), zero, combine)
+    return gathered.select(key, finished(folded).alias("result"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamfold.functions.codec import TASKS, decode_status, task_struct
 from streamfold.operators import records as R
 from streamfold.operators import tasks as T
+from streamfold.operators.ordered import time_bucket
 from streamfold.operators.tables import latest_by_key
 from streamfold.session import work_dir
 from streamfold.sources.topics import (ENVELOPE_COLUMNS, as_envelope, key_text, publish,
@@ -251,24 +252,36 @@ def replies_per_task_quantiles_approx(spark: SparkSession, tables_dir: str) -> D
 
 
 def fold_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reply roll-up as a user fold: per id, in arrival order, count replies and track workers.
+    """The reply roll-up as a user fold per task id, in arrival order.
 
-    The step keeps (replies, workers seen in order, last state), and the finish
-    applies the quorum rule, so the state matches the roll-up's.
+    The accumulator holds the reply count, the distinct workers seen, the
+    first reply's worker and the last reply's state; the finish applies the
+    quorum rule, so ``state`` matches the roll-up's. The step has an
+    associative combine, so each id is folded per hour of replies and the
+    hourly results are combined: the long-lived task is spread over its hours.
     """
     replies = T.reply_rows(reply_records(spark, tables_dir))
     zero = F.struct(F.lit(0).cast("long").alias("replies"), F.array().cast("array<string>").alias("workers"),
-                    F.lit(None).cast("string").alias("last_state"))
+                    F.lit(None).cast("string").alias("first_worker"), F.lit(None).cast("string").alias("last_state"))
 
     def step(acc, t):
         return F.struct((acc["replies"] + 1).alias("replies"),
-                        F.concat(acc["workers"], F.array(F.coalesce(t["worker"], F.lit("")))).alias("workers"),
+                        F.array_union(acc["workers"], F.array(F.coalesce(t["worker"], F.lit("")))).alias("workers"),
+                        F.when(acc["replies"] == 0, t["worker"]).otherwise(acc["first_worker"]).alias("first_worker"),
                         t["state"].alias("last_state"))
 
-    folded = T.fold_by_key(replies, "id", ["timestamp", "partition", "offset"], F.col("task"), zero, step)
+    def combine(a, b):
+        return F.struct((a["replies"] + b["replies"]).alias("replies"),
+                        F.array_union(a["workers"], b["workers"]).alias("workers"),
+                        F.when(a["replies"] == 0, b["first_worker"]).otherwise(a["first_worker"]).alias("first_worker"),
+                        F.when(b["replies"] == 0, a["last_state"]).otherwise(b["last_state"]).alias("last_state"))
+
+    folded = T.fold_by_key(replies, "id", ["timestamp", "partition", "offset"], F.col("task"), zero, step,
+                           combine=combine, bucket=time_bucket("timestamp"))
     return folded.select("id", F.col("result.replies").alias("replies"),
                          T.quorum_state(F.col("result.replies")).alias("state"),
-                         F.array_join("result.workers", ",").alias("workers"),
+                         F.array_join(F.array_sort("result.workers"), ",").alias("workers"),
+                         F.col("result.first_worker").alias("first_worker"),
                          F.col("result.last_state").alias("last_reply_state"))
 
 

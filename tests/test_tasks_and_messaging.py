@@ -110,3 +110,24 @@ def test_stamps(spark):
     for r in stamped:
         assert [(h.key, h.value.decode()) for h in r.headers] == [
             ("correlation_id", r.correlation_id), ("return_topic", "rpc-replies-" + r.correlation_id)]
+
+
+def test_bucketed_fold_equals_sequential_fold(spark):
+    import random
+    rnd = random.Random(5)
+    items = [(rnd.choice("abc"), str(rnd.randint(1, 3)), rnd.choice(["OK", "ERROR"])) for _ in range(60)]
+    replies = TK.reply_rows(_replies(spark, items))
+    zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("string").alias("last"))
+
+    def step(acc, t):
+        return F.struct((acc["n"] + 1).alias("n"), t["worker"].alias("last"))
+
+    def combine(a, b):
+        return F.struct((a["n"] + b["n"]).alias("n"), F.when(b["n"] == 0, a["last"]).otherwise(b["last"]).alias("last"))
+    order = ["timestamp", "partition", "offset"]
+    seq = {r.id: tuple(r.result) for r in TK.fold_by_key(replies, "id", order, F.col("task"), zero, step).collect()}
+    for span in (1, 7, 1000):
+        bucket = F.floor(F.unix_micros("timestamp") / F.lit(span * 1_000_000))
+        got = {r.id: tuple(r.result) for r in
+               TK.fold_by_key(replies, "id", order, F.col("task"), zero, step, combine=combine, bucket=bucket).collect()}
+        assert got == seq
