@@ -135,11 +135,13 @@ def encode_json(record: Column) -> Column:
 
 
 def task_struct(id_: Column, action: Column, state: Column, worker: Column) -> Column:
+    """A Task struct (id, action, state, worker) from four columns, as strings."""
     return F.struct(id_.cast("string").alias("id"), action.cast("string").alias("action"),
                     state.cast("string").alias("state"), worker.cast("string").alias("worker"))
 
 
 def status_struct(id_: Column, action: Column, state: Column, tasks: Column) -> Column:
+    """A TaskStatus struct (id, action, state, tasks) from four columns."""
     return F.struct(id_.cast("string").alias("id"), action.cast("string").alias("action"),
                     state.cast("string").alias("state"), tasks.cast(TASKS).alias("tasks"))
 

@@ -36,14 +36,17 @@ def header(name: str, value: Column) -> Column:
 
 
 def headers_of(*entries: Column) -> Column:
+    """A header list from header entries, in the given order."""
     return F.array(*entries).cast(T.ArrayType(HEADER))
 
 
 def no_headers() -> Column:
+    """An empty header list."""
     return F.array().cast(T.ArrayType(HEADER))
 
 
 def header_count(headers: Column | str) -> Column:
+    """Number of header entries of a record."""
     return F.size(_col(headers))
 
 

@@ -19,10 +19,12 @@ DEFAULT_TIME_SPAN_US = 60 * 60 * 1_000_000
 
 
 def offset_bucket(offset: str = "offset", span: int = DEFAULT_OFFSET_SPAN) -> Column:
+    """Bucket of an offset: consecutive ranges of ``span`` offsets."""
     return F.floor(F.col(offset) / F.lit(span)).cast("long")
 
 
 def time_bucket(ts: str = "timestamp", span_us: int = DEFAULT_TIME_SPAN_US) -> Column:
+    """Bucket of a timestamp: consecutive ranges of ``span_us`` microseconds."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(span_us)).cast("long")
 
 

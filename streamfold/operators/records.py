@@ -24,6 +24,7 @@ def decoded_statuses(records: DataFrame, value: str = "value") -> DataFrame:
 
 
 def task_columns(task: str = "task") -> list:
+    """The four Task fields of a decoded ``task`` column as top-level columns."""
     return [F.col(f"{task}.{f}").alias(f) for f in ("id", "action", "state", "worker")]
 
 
@@ -84,8 +85,10 @@ def seed_tasks(tasks: DataFrame) -> DataFrame:
 
 
 def status_fields(status: str = "status") -> list:
+    """The id, action and state of a decoded ``status`` column as top-level columns."""
     return [F.col(f"{status}.{f}").alias(f) for f in ("id", "action", "state")]
 
 
 def task_json(id_, action, state, worker):
+    """A Task from four columns as compact JSON."""
     return encode_json(task_struct(id_, action, state, worker))

@@ -84,6 +84,7 @@ def status_update_json(id_: Column, tasks: Column, state: Column) -> Column:
 
 
 def reply_json() -> Column:
+    """The reply Task of columns id, action, state and worker as compact JSON."""
     return encode_json(task_struct(F.col("id"), F.col("action"), F.col("state"), F.col("worker")))
 
 

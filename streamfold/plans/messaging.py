@@ -31,10 +31,12 @@ FROM per GROUP BY name
 
 
 def request_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request records (copies dropped) with value and headers."""
     return records(read_topic_table(spark, tables_dir, REQUESTS), "value", "headers")
 
 
 def reply_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reply records on reply topics (copies dropped) with value and headers."""
     return records(read_topic_table(spark, tables_dir, REPLIES), "value", "headers")
 
 

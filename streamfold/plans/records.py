@@ -16,6 +16,7 @@ STATUS_TOPIC = "task-status"
 
 
 def task_records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Task records (copies dropped) with the given columns, key and value by default."""
     return records(read_topic_table(spark, tables_dir, TASKS), *(columns or ("key", "value")))
 
 
@@ -58,6 +59,7 @@ def rewritten_task_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_of(topic: DataFrame) -> DataFrame:
+    """Id and state of each record of a Task topic, by position."""
     decoded = topic.select("partition", "offset", decode_task("value").alias("t"))
     return decoded.select("partition", "offset", F.col("t.id").alias("id"), F.col("t.state").alias("state"))
 

@@ -50,10 +50,12 @@ CROSS JOIN (VALUES ('1'), ('2')) AS w(worker)
 
 
 def status_records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Status records (copies dropped) with the given columns, key and value by default."""
     return records(read_topic_table(spark, tables_dir, STATUS), *(columns or ("key", "value")))
 
 
 def reply_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worker reply records (copies dropped) with value and timestamp."""
     return records(read_topic_table(spark, tables_dir, RETURNS), "value", "timestamp")
 
 

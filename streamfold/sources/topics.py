@@ -31,6 +31,7 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -45,6 +46,7 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A topic table ``<tables_dir>/<name>.parquet`` read with the envelope schema."""
     return read_topic(spark, table_path(tables_dir, name))
 
 

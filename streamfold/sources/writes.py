@@ -19,6 +19,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 
