@@ -23,20 +23,25 @@ from streamfold.sources.topics import POSITION, read_topic_stream
 from streamfold.streaming.runner import batch_folder_sink, prepare, read_batches, run_available
 
 
-def stream_tokens(spark: SparkSession, source: str) -> DataFrame:
-    """Tokens of a streaming text topic, one row per token of each distinct record."""
+def stream_tokens(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Tokens of a streaming text topic, one row per token of each distinct record.
+
+    ``max_files`` bounds the files read per micro-batch, and so the rows any
+    one word brings to the stateful step at a time.
+    """
     prepare(spark)
-    recs = read_topic_stream(spark, source).select(*POSITION, "value").dropDuplicates(POSITION)
+    recs = read_topic_stream(spark, source, max_files).select(*POSITION, "value").dropDuplicates(POSITION)
     return tokenize(recs)
 
 
-def start_word_count(spark: SparkSession, source: str, checkpoint: str, changelog: str) -> StreamingQuery:
+def start_word_count(spark: SparkSession, source: str, checkpoint: str, changelog: str,
+                     max_files: int | None = None) -> StreamingQuery:
     """Run the word count over everything available and stop; resumes from ``checkpoint``.
 
     Each micro-batch's updated counts go to ``changelog`` as count records
     (UTF-8 key, 8-byte big-endian value), one folder per batch id.
     """
-    counts = stream_tokens(spark, source).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = stream_tokens(spark, source, max_files).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     records = batch_folder_sink(
         changelog, lambda b: b.select(F.col("word").cast("binary").alias("key"), encode_long("count").alias("value")))
     return run_available(counts.writeStream.outputMode("update").foreachBatch(records), checkpoint)
@@ -72,7 +77,8 @@ def _running_counts():
     return step
 
 
-def start_count_changelog(spark: SparkSession, source: str, checkpoint: str, count_topic: str) -> StreamingQuery:
+def start_count_changelog(spark: SparkSession, source: str, checkpoint: str, count_topic: str,
+                          max_files: int | None = None) -> StreamingQuery:
     """Per-token running counts as a stream: one count record per token, never per micro-batch.
 
     The running count of each word is one long in checkpointed state. Each
@@ -80,7 +86,7 @@ def start_count_changelog(spark: SparkSession, source: str, checkpoint: str, cou
     (UTF-8 word key, 8-byte count) with the token's position, one folder per
     batch id, so a retried batch replaces its own output.
     """
-    tokens = stream_tokens(spark, source)
+    tokens = stream_tokens(spark, source, max_files)
     log = tokens.groupBy("word").applyInPandasWithState(
         _running_counts(), _CHANGELOG_OUT, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
     sink = batch_folder_sink(count_topic, lambda b: b.select(

@@ -140,3 +140,17 @@ def test_bounded_redelivery_horizon(spark, scratch):
         J.start_json_rewrite(spark, f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out", horizon="1 hour")
     got = sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == list(range(8))
+
+
+def test_bounded_micro_batches_give_the_same_changelog(spark, scratch):
+    rows = [env(t, partition=i % 2, offset=i) for i, t in enumerate(LINES * 4)]
+    src = f"{scratch}/src"
+    for i in range(0, len(rows), 4):
+        topic_df(spark, rows[i:i + 4]).coalesce(1).write.mode("append").parquet(src)
+    q = SW.start_count_changelog(spark, src, f"{scratch}/ck", f"{scratch}/topic", max_files=2)
+    assert len(q.recentProgress) >= 3
+    per_word = {}
+    for r in SW.changelog_rows(spark, f"{scratch}/topic").collect():
+        per_word.setdefault(r.word, []).append(r["count"])
+    totals = {r.word: r["count"] for r in words.count_words(words.tokenize(records(topic_df(spark, rows), "value"))).collect()}
+    assert {w: sorted(c) for w, c in per_word.items()} == {w: list(range(1, n + 1)) for w, n in totals.items()}
