@@ -1,0 +1 @@
+"""DataFrame operators: words, tables, tasks, request/reply, topic health, ordered scans."""
