@@ -47,14 +47,18 @@ def local_session(app: str = "streamfold", cores: str = "*", shuffle_partitions:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local runs and tests, a fresh local
-    folder is created and registered as the checkpoint folder.
+    When a local session (``local[...]`` master, as in development and tests)
+    names none, a fresh local folder is created and registered. A cluster
+    session must name shared storage: a machine-local folder would not survive
+    the loss of the machine, so none is made up.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage the whole cluster shares")
         root = tempfile.mkdtemp(prefix="streamfold-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
