@@ -331,3 +331,20 @@ def reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per new task: microseconds from its first INITIAL status to its first reply and to its second."""
     statuses = status_records(spark, tables_dir, "value", "timestamp")
     return T.reply_latency(statuses, reply_records(spark, tables_dir))
+
+
+def reply_latency_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per action of new tasks: tasks, approximate p50/p90/p99 of first-reply and quorum latency (µs).
+
+    Percentiles have rank error at most 1/10000 of each action's tasks; tasks
+    without a first or second reply do not enter that column's percentiles.
+    """
+    lat = reply_latency(spark, tables_dir)
+    qs = [0.5, 0.9, 0.99]
+    agg = lat.groupBy("action").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.percentile_approx("first_reply_us", qs, 10000).alias("_f"),
+        F.percentile_approx("quorum_us", qs, 10000).alias("_q"))
+    cols = [F.col(src)[i].alias(f"{name}_p{int(q * 100)}") for src, name in (("_f", "first_reply"), ("_q", "quorum"))
+            for i, q in enumerate(qs)]
+    return agg.select("action", "tasks", *cols)

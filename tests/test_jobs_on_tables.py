@@ -154,3 +154,24 @@ def test_latency_jobs(spark, folder):
         exp[(r["partition"], r["offset"])] = None if t is None else us(t - r["timestamp"])
     got = {(r.partition, r.offset): r.latency_us for r in messaging.rpc_latency(spark, folder).collect()}
     assert got == exp
+
+
+def test_latency_by_action(spark, folder):
+    import math
+    per = collections.defaultdict(lambda: ([], []))
+    for r in tasks.reply_latency(spark, folder).collect():
+        if r.first_reply_us is not None:
+            per[r.action][0].append(r.first_reply_us)
+        if r.quorum_us is not None:
+            per[r.action][1].append(r.quorum_us)
+    for r in tasks.reply_latency_by_action(spark, folder).collect():
+        for values, cols in ((per[r.action][0], ("first_reply_p50", "first_reply_p90", "first_reply_p99")),
+                             (per[r.action][1], ("quorum_p50", "quorum_p90", "quorum_p99"))):
+            xs = sorted(values)
+            for q, col in zip((0.5, 0.9, 0.99), cols):
+                if not xs:
+                    assert r[col] is None
+                    continue
+                rank = max(1, math.ceil(q * len(xs)))
+                ranks = [i + 1 for i, x in enumerate(xs) if x == r[col]]
+                assert ranks and min(abs(k - rank) for k in ranks) <= max(1, 0.01 * len(xs))
