@@ -23,10 +23,44 @@ RETURN_TOPIC = "task-status_return"
 # JSON objects, so DuckDB's JSON reader decodes them as the record decoder does.
 REPLY_JSON_SQL = """
 recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM returns_topic),
-t AS (SELECT "timestamp",
+t AS (SELECT "partition", "offset", "timestamp",
              CASE WHEN value IS NULL OR trim(decode(value)) IN ('', 'null') THEN NULL ELSE decode(value)::JSON END AS j
       FROM recs)"""
 
+# Status values decoded the same way (no unquoted names or repeated keys in them).
+STATUS_JSON_SQL = """
+srecs AS (SELECT DISTINCT topic, "partition", "offset", value FROM status_topic),
+s AS (SELECT "partition", "offset",
+             CASE WHEN value IS NULL OR trim(decode(value)) IN ('', 'null') THEN NULL ELSE decode(value)::JSON END AS j
+      FROM srecs)"""
+
+# Status records whose state is exactly INITIAL.
+FILTER_INITIAL_SQL = "WITH " + STATUS_JSON_SQL + """
+SELECT "partition", "offset", j->>'$.id' AS id, j->>'$.action' AS action FROM s WHERE j->>'$.state' = 'INITIAL'
+"""
+
+# Id and state of every status record.
+CONSOLE_FEED_SQL = "WITH " + STATUS_JSON_SQL + """
+SELECT "partition", "offset", j->>'$.id' AS id, j->>'$.state' AS state FROM s
+"""
+
+# Replies per id in arrival order, OK from two replies on.
+TASK_ROLLUP_SQL = "WITH " + REPLY_JSON_SQL + """
+SELECT j->>'$.id' AS id, CASE WHEN count(*) >= 2 THEN 'OK' ELSE 'PENDING' END AS state, count(*) AS replies,
+       list(struct_pack(id := j->>'$.id', action := j->>'$.action', state := j->>'$.state', worker := j->>'$.worker')
+            ORDER BY "timestamp", "partition", "offset") AS tasks
+FROM t WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL GROUP BY 1
+"""
+
+# New tasks (first INITIAL record per id) that no reply answers.
+TASKS_WITHOUT_REPLIES_SQL = "WITH " + STATUS_JSON_SQL + "," + REPLY_JSON_SQL + """,
+new AS (SELECT j->>'$.id' AS id,
+               arg_min(struct_pack(action := j->>'$.action', p := "partition", o := "offset"), ("partition", "offset")) AS f
+        FROM s WHERE j->>'$.state' = 'INITIAL' AND j->>'$.id' IS NOT NULL GROUP BY 1)
+SELECT id, f.action AS action, f.p AS "partition", f.o AS "offset" FROM new
+WHERE id NOT IN (SELECT j->>'$.id' FROM t WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL)
+"""
+
 # (id, worker) pairs with two or more replies, first and last reply time.
 DUPLICATE_REPLIES_SQL = "WITH " + REPLY_JSON_SQL + """
 SELECT j->>'$.id' AS id, j->>'$.worker' AS worker, count(*) AS replies,

@@ -19,6 +19,10 @@ CASES = [
     ("fan_out", tasks.fan_out, tasks.FAN_OUT_SQL),
     ("duplicate_replies", tasks.duplicate_replies, tasks.DUPLICATE_REPLIES_SQL),
     ("worker_reply_stats", tasks.worker_reply_stats, tasks.WORKER_REPLY_STATS_SQL),
+    ("filter_initial", tasks.filter_initial, tasks.FILTER_INITIAL_SQL),
+    ("console_feed", tasks.console_feed, tasks.CONSOLE_FEED_SQL),
+    ("task_rollup", tasks.task_rollup, tasks.TASK_ROLLUP_SQL),
+    ("tasks_without_replies", tasks.tasks_without_replies, tasks.TASKS_WITHOUT_REPLIES_SQL),
     ("header_inventory", messaging.header_inventory, messaging.HEADER_INVENTORY_SQL),
 ]
 TABLES = ["lines_topic", "counts_topic", "tasks_topic", "status_topic", "returns_topic", "requests_topic",
@@ -26,6 +30,12 @@ TABLES = ["lines_topic", "counts_topic", "tasks_topic", "status_topic", "returns
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
