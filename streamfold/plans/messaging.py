@@ -29,6 +29,62 @@ SELECT name, count(*) AS records, CAST(sum(n) AS BIGINT) AS occurrences,
 FROM per GROUP BY name
 """
 
+# Requests with the last header of each name as text, and the reply route.
+REQUEST_HEADERS_SQL = """
+rq AS (SELECT DISTINCT topic, "partition", "offset", value, headers FROM requests_topic),
+req AS (SELECT "partition", "offset", topic,
+               decode(list_filter(headers, lambda h: h.key = 'return_topic')[-1].value) AS return_topic,
+               decode(list_filter(headers, lambda h: h.key = 'correlation_id')[-1].value) AS correlation_id
+        FROM rq),
+reqr AS (SELECT *, CASE WHEN return_topic = 'NO' THEN NULL ELSE return_topic END AS route FROM req)"""
+
+# Replies with their correlation id header, and the first reply per (topic, id).
+FIRST_REPLIES_SQL = """
+rp AS (SELECT DISTINCT topic, "partition", "offset", value, headers FROM replies_topic),
+rep AS (SELECT topic, "partition", "offset", decode(value) AS reply,
+               decode(list_filter(headers, lambda h: h.key = 'correlation_id')[-1].value) AS correlation_id FROM rp),
+firsts AS (SELECT topic, correlation_id, arg_min_null(reply, ("partition", "offset")) AS reply,
+                  min(("partition", "offset")) AS pos
+           FROM rep WHERE correlation_id IS NOT NULL GROUP BY ALL)"""
+
+# Last return_topic and correlation_id header of each request.
+HEADER_LAST_SQL = "WITH " + REQUEST_HEADERS_SQL + """
+SELECT "partition", "offset", return_topic, correlation_id FROM reqr
+"""
+
+# Reply route from the header, and the typed worker's fixed route.
+REPLY_ROUTE_SQL = "WITH " + REQUEST_HEADERS_SQL + """
+SELECT "partition", "offset", route, topic || '_return' AS fixed_route FROM reqr
+"""
+
+# Each correlated request with the first reply on its route carrying its id.
+CORRELATE_REPLIES_SQL = "WITH " + REQUEST_HEADERS_SQL + "," + FIRST_REPLIES_SQL + """
+SELECT r."partition", r."offset", r.correlation_id, f.reply FROM reqr r
+LEFT JOIN firsts f ON f.topic = r.route AND f.correlation_id = r.correlation_id
+WHERE r.correlation_id IS NOT NULL
+"""
+
+# Correlated, routed requests no reply answers.
+UNANSWERED_REQUESTS_SQL = "WITH " + REQUEST_HEADERS_SQL + "," + FIRST_REPLIES_SQL + """
+SELECT r."partition", r."offset", r.correlation_id, r.route FROM reqr r
+WHERE r.correlation_id IS NOT NULL AND r.route IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM rep p WHERE p.topic = r.route AND p.correlation_id = r.correlation_id)
+"""
+
+# Replies no request takes as its answer, with the reason.
+STRAY_RPC_REPLIES_SQL = "WITH " + REQUEST_HEADERS_SQL + "," + FIRST_REPLIES_SQL + """
+SELECT p.topic, p."partition", p."offset", p.correlation_id,
+       CASE WHEN p.correlation_id IS NULL THEN 'no_id'
+            WHEN NOT EXISTS (SELECT 1 FROM reqr r WHERE r.correlation_id = p.correlation_id) THEN 'unknown_id'
+            WHEN NOT EXISTS (SELECT 1 FROM reqr r WHERE r.correlation_id = p.correlation_id AND r.route = p.topic)
+                 THEN 'wrong_topic'
+            WHEN ("partition", "offset") <> (SELECT f.pos FROM firsts f
+                                             WHERE f.topic = p.topic AND f.correlation_id = p.correlation_id)
+                 THEN 'not_first'
+       END AS reason
+FROM rep p WHERE reason IS NOT NULL
+"""
+
 
 def request_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request records (copies dropped) with value and headers."""

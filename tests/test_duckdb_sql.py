@@ -24,6 +24,11 @@ CASES = [
     ("task_rollup", tasks.task_rollup, tasks.TASK_ROLLUP_SQL),
     ("tasks_without_replies", tasks.tasks_without_replies, tasks.TASKS_WITHOUT_REPLIES_SQL),
     ("header_inventory", messaging.header_inventory, messaging.HEADER_INVENTORY_SQL),
+    ("header_last", messaging.header_last, messaging.HEADER_LAST_SQL),
+    ("reply_route", messaging.reply_route, messaging.REPLY_ROUTE_SQL),
+    ("correlate_replies", messaging.correlate_replies, messaging.CORRELATE_REPLIES_SQL),
+    ("unanswered_requests", messaging.unanswered_requests, messaging.UNANSWERED_REQUESTS_SQL),
+    ("stray_rpc_replies", messaging.stray_rpc_replies, messaging.STRAY_RPC_REPLIES_SQL),
 ]
 TABLES = ["lines_topic", "counts_topic", "tasks_topic", "status_topic", "returns_topic", "requests_topic",
           "replies_topic"]
