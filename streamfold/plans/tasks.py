@@ -52,6 +52,63 @@ SELECT j->>'$.id' AS id, CASE WHEN count(*) >= 2 THEN 'OK' ELSE 'PENDING' END AS
 FROM t WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL GROUP BY 1
 """
 
+# New tasks: first INITIAL record per non-null id, with its action and position.
+NEW_TASKS_SQL = """
+new AS (SELECT j->>'$.id' AS id,
+               arg_min(struct_pack(action := j->>'$.action', p := "partition", o := "offset"), ("partition", "offset")) AS f
+        FROM s WHERE j->>'$.state' = 'INITIAL' AND j->>'$.id' IS NOT NULL GROUP BY 1),
+nrep AS (SELECT j->>'$.id' AS id, count(*) AS n FROM t WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL GROUP BY 1)"""
+
+# Per action of new tasks: OK (2+ replies), PENDING (1) and unanswered counts.
+TASK_COMPLETION_SUMMARY_SQL = "WITH " + STATUS_JSON_SQL + "," + REPLY_JSON_SQL + "," + NEW_TASKS_SQL + """
+SELECT f.action AS action, count(*) AS tasks, count(*) FILTER (WHERE coalesce(n, 0) >= 2) AS ok,
+       count(*) FILTER (WHERE n = 1) AS pending, count(*) FILTER (WHERE n IS NULL) AS unanswered
+FROM new LEFT JOIN nrep USING (id) GROUP BY f.action
+"""
+
+# Replies whose id appears in no status record.
+ORPHAN_REPLIES_SQL = "WITH " + STATUS_JSON_SQL + "," + REPLY_JSON_SQL + """
+SELECT "partition", "offset", j->>'$.id' AS id, j->>'$.worker' AS worker, j->>'$.state' AS state
+FROM t WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL
+  AND j->>'$.id' NOT IN (SELECT j->>'$.id' FROM s WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL)
+"""
+
+# One status per reply: its rank within its id in arrival order.
+TASK_STATUS_CHANGELOG_SQL = "WITH " + REPLY_JSON_SQL + """,
+ranked AS (SELECT "partition", "offset", j->>'$.id' AS id,
+                  row_number() OVER (PARTITION BY j->>'$.id' ORDER BY "timestamp", "partition", "offset") AS seq
+           FROM t WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL)
+SELECT "partition", "offset", id, CAST(seq AS BIGINT) AS seq, CASE WHEN seq >= 2 THEN 'OK' ELSE 'PENDING' END AS state
+FROM ranked
+"""
+
+# Each worker's OK reply to each INITIAL status record.
+TASK_REPLY_SQL = "WITH " + STATUS_JSON_SQL + """
+SELECT "partition", "offset", w.worker, j->>'$.id' AS id, j->>'$.action' AS action, 'OK' AS state
+FROM s CROSS JOIN (VALUES ('1'), ('2')) AS w(worker) WHERE j->>'$.state' = 'INITIAL'
+"""
+
+# Current status per key: last record by position decides, tombstones delete.
+STATUS_LATEST_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM status_topic WHERE key IS NOT NULL),
+last AS (SELECT key, arg_max_null(value, ("partition", "offset")) AS value FROM recs GROUP BY key),
+d AS (SELECT decode(key) AS id, decode(value)::JSON AS j FROM last WHERE value IS NOT NULL)
+SELECT id, j->>'$.action' AS action, j->>'$.state' AS state,
+       CAST(CASE WHEN NOT json_exists(j, '$.tasks') THEN 0
+                 WHEN json_type(j, '$.tasks') = 'NULL' THEN NULL
+                 ELSE json_array_length(j, '$.tasks') END AS INTEGER) AS replies
+FROM d
+"""
+
+# Replies re-keyed by the id inside their value.
+REKEY_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", value FROM returns_topic),
+t AS (SELECT "partition", "offset", decode(value) AS v,
+             CASE WHEN value IS NULL OR trim(decode(value)) IN ('', 'null') THEN NULL ELSE decode(value)::JSON END AS j
+      FROM recs)
+SELECT "partition", "offset", j->>'$.id' AS key, v AS value FROM t WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL
+"""
+
 # New tasks (first INITIAL record per id) that no reply answers.
 TASKS_WITHOUT_REPLIES_SQL = "WITH " + STATUS_JSON_SQL + "," + REPLY_JSON_SQL + """,
 new AS (SELECT j->>'$.id' AS id,

@@ -23,6 +23,12 @@ CASES = [
     ("console_feed", tasks.console_feed, tasks.CONSOLE_FEED_SQL),
     ("task_rollup", tasks.task_rollup, tasks.TASK_ROLLUP_SQL),
     ("tasks_without_replies", tasks.tasks_without_replies, tasks.TASKS_WITHOUT_REPLIES_SQL),
+    ("task_completion_summary", tasks.task_completion_summary, tasks.TASK_COMPLETION_SUMMARY_SQL),
+    ("orphan_replies", tasks.orphan_replies, tasks.ORPHAN_REPLIES_SQL),
+    ("task_status_changelog", tasks.task_status_changelog, tasks.TASK_STATUS_CHANGELOG_SQL),
+    ("task_reply", tasks.task_reply, tasks.TASK_REPLY_SQL),
+    ("status_latest", tasks.status_latest, tasks.STATUS_LATEST_SQL),
+    ("rekey", tasks.rekey, tasks.REKEY_SQL),
     ("header_inventory", messaging.header_inventory, messaging.HEADER_INVENTORY_SQL),
     ("header_last", messaging.header_last, messaging.HEADER_LAST_SQL),
     ("reply_route", messaging.reply_route, messaging.REPLY_ROUTE_SQL),
