@@ -109,6 +109,38 @@ t AS (SELECT "partition", "offset", decode(value) AS v,
 SELECT "partition", "offset", j->>'$.id' AS key, v AS value FROM t WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL
 """
 
+# Both workers reply to every INITIAL record; replies gathered per id in (worker, position) order.
+SCATTER_GATHER_SQL = "WITH " + STATUS_JSON_SQL + """,
+rep AS (SELECT "partition", "offset", w.worker, j->>'$.id' AS id, j->>'$.action' AS action
+        FROM s CROSS JOIN (VALUES ('1'), ('2')) AS w(worker)
+        WHERE j->>'$.state' = 'INITIAL' AND j->>'$.id' IS NOT NULL)
+SELECT id, CASE WHEN count(*) >= 2 THEN 'OK' ELSE 'PENDING' END AS state, count(*) AS replies,
+       list(struct_pack(id := id, action := action, state := 'OK', worker := worker)
+            ORDER BY worker, "partition", "offset") AS tasks
+FROM rep GROUP BY id
+"""
+
+# The status topic's own records, then one update per reply with the replies so far.
+STATUS_FEED_SQL = "WITH " + STATUS_JSON_SQL + "," + REPLY_JSON_SQL + """
+SELECT 'status' AS origin, j->>'$.id' AS id, j->>'$.state' AS state,
+       CAST(CASE WHEN j IS NULL THEN NULL WHEN NOT json_exists(j, '$.tasks') THEN 0
+                 WHEN json_type(j, '$.tasks') = 'NULL' THEN NULL
+                 ELSE json_array_length(j, '$.tasks') END AS BIGINT) AS replies
+FROM s
+UNION ALL
+SELECT 'update', id, CASE WHEN seq >= 2 THEN 'OK' ELSE 'PENDING' END, CAST(seq AS BIGINT)
+FROM (SELECT j->>'$.id' AS id,
+             row_number() OVER (PARTITION BY j->>'$.id' ORDER BY "timestamp", "partition", "offset") AS seq
+      FROM t WHERE j IS NOT NULL AND j->>'$.id' IS NOT NULL)
+"""
+
+# Each key's last record, whole, unless it is a tombstone.
+TOPIC_COMPACTION_SQL = """
+WITH recs AS (SELECT DISTINCT * FROM status_topic WHERE key IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "partition" DESC, "offset" DESC) AS rn FROM recs)
+SELECT key, value, topic, "partition", "offset", "timestamp", headers FROM ranked WHERE rn = 1 AND value IS NOT NULL
+"""
+
 # New tasks (first INITIAL record per id) that no reply answers.
 TASKS_WITHOUT_REPLIES_SQL = "WITH " + STATUS_JSON_SQL + "," + REPLY_JSON_SQL + """,
 new AS (SELECT j->>'$.id' AS id,

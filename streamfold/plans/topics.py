@@ -50,6 +50,11 @@ SELECT "partition", "offset", "timestamp", epoch_us(prior_max) - epoch_us("times
 FROM prior WHERE "timestamp" < prior_max
 """
 
+# The text topic with redelivered copies removed.
+TOPIC_DEDUP_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", headers FROM lines_topic
+"""
+
 # Keys holding at least 1% of the text topic's records.
 TOPIC_KEY_SKEW_SQL = """
 WITH recs AS (SELECT DISTINCT topic, "partition", "offset", key FROM lines_topic),

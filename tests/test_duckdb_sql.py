@@ -29,6 +29,10 @@ CASES = [
     ("task_reply", tasks.task_reply, tasks.TASK_REPLY_SQL),
     ("status_latest", tasks.status_latest, tasks.STATUS_LATEST_SQL),
     ("rekey", tasks.rekey, tasks.REKEY_SQL),
+    ("scatter_gather", tasks.scatter_gather, tasks.SCATTER_GATHER_SQL),
+    ("status_feed", tasks.status_feed, tasks.STATUS_FEED_SQL),
+    ("topic_compaction", tasks.topic_compaction, tasks.TOPIC_COMPACTION_SQL),
+    ("topic_dedup", topics.topic_dedup, topics.TOPIC_DEDUP_SQL),
     ("header_inventory", messaging.header_inventory, messaging.HEADER_INVENTORY_SQL),
     ("header_last", messaging.header_last, messaging.HEADER_LAST_SQL),
     ("reply_route", messaging.reply_route, messaging.REPLY_ROUTE_SQL),
