@@ -32,6 +32,35 @@ FROM (SELECT DISTINCT topic, "partition", "offset", key FROM lines_topic)
 WHERE key IS NOT NULL GROUP BY key
 """
 
+# An 8-byte big-endian signed count in DuckDB: the bytes read as unsigned, then
+# shifted down by 2^64 when the sign bit (first hex digit 8-F) is set.
+COUNT_OF_SQL = ("CAST(CAST(CAST(('0x' || hex({b})) AS UBIGINT) AS HUGEINT) - "
+                "CASE WHEN left(hex({b}), 1) >= '8' THEN CAST(18446744073709551616 AS HUGEINT) ELSE 0 END AS BIGINT)")
+
+# Live words and counts of the count changelog (last record per key, 8-byte values only).
+LIVE_COUNTS_SQL = """
+recs AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM counts_topic WHERE key IS NOT NULL),
+last AS (SELECT key, arg_max_null(value, ("partition", "offset")) AS value FROM recs GROUP BY key),
+live AS (SELECT decode(key) AS word, """ + COUNT_OF_SQL.format(b="value") + """ AS count
+         FROM last WHERE octet_length(value) = 8)"""
+
+TABLE_SCAN_SQL = "WITH " + LIVE_COUNTS_SQL + """
+SELECT word, count FROM live
+"""
+
+# Lookups of lookup_words in the live count table.
+COUNT_STORE_QUERY_SQL = "WITH " + LIVE_COUNTS_SQL + """
+SELECT l.lookup_id, l.word, c.count FROM lookup_words l LEFT JOIN live c ON c.word = l.word
+"""
+
+# Count records whose value is null or 8 bytes, decoded.
+LONG_VALUE_DECODE_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM counts_topic)
+SELECT "partition", "offset", decode(key) AS word,
+       CASE WHEN value IS NULL THEN NULL ELSE """ + COUNT_OF_SQL.format(b="value") + """ END AS count
+FROM recs WHERE value IS NULL OR octet_length(value) = 8
+"""
+
 # Current table of the count changelog: last record per key decides, null deletes.
 LATEST_BY_KEY_SQL = """
 WITH recs AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM counts_topic WHERE key IS NOT NULL),

@@ -16,6 +16,9 @@ CASES = [
     ("topic_key_skew", topics.topic_key_skew, topics.TOPIC_KEY_SKEW_SQL),
     ("count_by_key", words.count_by_key, words.COUNT_BY_KEY_SQL),
     ("latest_by_key", words.latest_by_key, words.LATEST_BY_KEY_SQL),
+    ("table_scan", words.table_scan, words.TABLE_SCAN_SQL),
+    ("count_store_query", words.count_store_query, words.COUNT_STORE_QUERY_SQL),
+    ("long_value_decode", words.long_value_decode, words.LONG_VALUE_DECODE_SQL),
     ("fan_out", tasks.fan_out, tasks.FAN_OUT_SQL),
     ("duplicate_replies", tasks.duplicate_replies, tasks.DUPLICATE_REPLIES_SQL),
     ("worker_reply_stats", tasks.worker_reply_stats, tasks.WORKER_REPLY_STATS_SQL),
@@ -41,7 +44,7 @@ CASES = [
     ("stray_rpc_replies", messaging.stray_rpc_replies, messaging.STRAY_RPC_REPLIES_SQL),
 ]
 TABLES = ["lines_topic", "counts_topic", "tasks_topic", "status_topic", "returns_topic", "requests_topic",
-          "replies_topic"]
+          "replies_topic", "lookup_words"]
 
 
 def _norm(v):
