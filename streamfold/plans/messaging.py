@@ -32,7 +32,7 @@ FROM per GROUP BY name
 # Requests with the last header of each name as text, and the reply route.
 REQUEST_HEADERS_SQL = """
 rq AS (SELECT DISTINCT topic, "partition", "offset", value, headers FROM requests_topic),
-req AS (SELECT "partition", "offset", topic,
+req AS (SELECT "partition", "offset", topic, value,
                decode(list_filter(headers, lambda h: h.key = 'return_topic')[-1].value) AS return_topic,
                decode(list_filter(headers, lambda h: h.key = 'correlation_id')[-1].value) AS correlation_id
         FROM rq),
@@ -47,6 +47,20 @@ firsts AS (SELECT topic, correlation_id, arg_min_null(reply, ("partition", "offs
                   min(("partition", "offset")) AS pos
            FROM rep WHERE correlation_id IS NOT NULL GROUP BY ALL)"""
 
+# One-way requests to results-a: value unchanged, a single return_topic header.
+STAMP_REQUESTS_SQL = """
+SELECT "partition", "offset", value, [struct_pack(key := 'return_topic', value := CAST('results-a' AS BLOB))] AS headers
+FROM (SELECT DISTINCT topic, "partition", "offset", value FROM requests_topic)
+"""
+
+# Reply records of the identity worker: routed non-null values, only the correlation id header.
+REPLY_RECORDS_SQL = "WITH " + REQUEST_HEADERS_SQL + """
+SELECT "partition", "offset", route AS topic, CAST(NULL AS BLOB) AS key, value,
+       CASE WHEN correlation_id IS NULL THEN []
+            ELSE [struct_pack(key := 'correlation_id', value := encode(correlation_id))] END AS headers
+FROM reqr WHERE value IS NOT NULL AND route IS NOT NULL
+"""
+
 # Last return_topic and correlation_id header of each request.
 HEADER_LAST_SQL = "WITH " + REQUEST_HEADERS_SQL + """
 SELECT "partition", "offset", return_topic, correlation_id FROM reqr

@@ -82,6 +82,16 @@ SELECT "partition", "offset", id, CAST(seq AS BIGINT) AS seq, CASE WHEN seq >= 2
 FROM ranked
 """
 
+# Status values with their nested reply lists: absent list [], JSON null null.
+JSON_DECODE_NESTED_SQL = "WITH " + STATUS_JSON_SQL + """
+SELECT "partition", "offset", j->>'$.id' AS id, j->>'$.action' AS action, j->>'$.state' AS state,
+       CASE WHEN j IS NULL THEN NULL WHEN NOT json_exists(j, '$.tasks') THEN []
+            WHEN json_type(j, '$.tasks') = 'NULL' THEN NULL
+            ELSE from_json(j->'$.tasks', '[{"id":"VARCHAR","action":"VARCHAR","state":"VARCHAR","worker":"VARCHAR"}]')
+       END AS tasks
+FROM s
+"""
+
 # Each worker's OK reply to each INITIAL status record.
 TASK_REPLY_SQL = "WITH " + STATUS_JSON_SQL + """
 SELECT "partition", "offset", w.worker, j->>'$.id' AS id, j->>'$.action' AS action, 'OK' AS state

@@ -36,6 +36,9 @@ CASES = [
     ("status_feed", tasks.status_feed, tasks.STATUS_FEED_SQL),
     ("topic_compaction", tasks.topic_compaction, tasks.TOPIC_COMPACTION_SQL),
     ("topic_dedup", topics.topic_dedup, topics.TOPIC_DEDUP_SQL),
+    ("json_decode_nested", tasks.json_decode_nested, tasks.JSON_DECODE_NESTED_SQL),
+    ("stamp_requests", messaging.stamp_requests, messaging.STAMP_REQUESTS_SQL),
+    ("reply_records", messaging.reply_records_job, messaging.REPLY_RECORDS_SQL),
     ("header_inventory", messaging.header_inventory, messaging.HEADER_INVENTORY_SQL),
     ("header_last", messaging.header_last, messaging.HEADER_LAST_SQL),
     ("reply_route", messaging.reply_route, messaging.REPLY_ROUTE_SQL),
