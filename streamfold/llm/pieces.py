@@ -11,15 +11,21 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 # A space after which the text ends or more white space follows: not a safe cut.
 _UNSAFE_SPACE = re.compile(r" (?!\S)")
 _SAFE_CUT = re.compile(r" (?=\S)")
 
-# Pieces a worker keeps (about 200 MB); beyond it, the table starts afresh.
-MAX_PIECES = 1_000_000
+# Runs that both kinds of tokenizer separate before they merge: letters, digits, signs, a line end.
+# Apostrophes (contractions) and the signs of special tokens aren't among them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſ"
+_WORD = re.compile(f"[{_LETTERS}]+")
+_RUNS = re.compile(rf"[{_LETTERS}]+|[0-9]+|[!-&(-/:;=?@\[-`{{}}~]+|\n(?!\n)")
+
+# Pieces a worker keeps (about 400 MB at most); beyond it, the table starts afresh.
+MAX_PIECES = 2_000_000
 # UTF-8 bytes of pieces that go to the tokenizer in one text.
 ENCODE_BYTES = 1 << 15
 
@@ -53,7 +59,8 @@ class PieceEncoder:
         self.max_pieces = max_pieces
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
-        self.plain_form = self._plain_form()
+        self.form, self.letters = (False, ""), {}
+        self._probe()
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Per text, its token ids as little-endian unsigned 32-bit integers."""
@@ -69,33 +76,49 @@ class PieceEncoder:
         if len(self.first) + len(self.later) > self.max_pieces:
             self.first, self.later = {}, {}
         parts = [split_safely(t) for t in texts]
-        first = {p[0] for p in parts}.difference(self.first)
         later = set(chain.from_iterable(parts)).difference(self.later)
-        for batch in by_bytes(first, ENCODE_BYTES):
-            self.first.update(zip(batch, self._encode(batch)))
-        if self.plain_form:
-            plain = [p for p in later if p.isalpha() and p.isascii()]
-            later.difference_update(plain)
-            tokens, form = self.tokenizer.model.tokenize, self.plain_form
-            self.later.update((p, _packed([t.id for t in tokens(form(p))])) for p in plain)
-        for batch in by_bytes(later, ENCODE_BYTES):
-            self.later.update(zip(batch, self._encode([" " + p for p in batch])))
+        first = {p[0] for p in parts}
+        # Most pieces are made of few runs, which take a fraction of the time and recur in other pieces.
+        runs = {p: found for p in later if "".join(found := _RUNS.findall(p)) == p and found} if self.letters else {}
+        first.update(chain.from_iterable(r[1:] for r in runs.values()))
+        self._learn(self.first, first.difference(self.first), "")
+        self._learn(self.later, later.difference(runs).union(r[0] for r in runs.values()).difference(self.later), " ")
+        self.later.update((p, self.later[r[0]] + b"".join(map(self.first.__getitem__, r[1:]))) for p, r in runs.items() if len(r) > 1)
         return parts
 
+    def _learn(self, table: dict[str, bytes], pieces: set[str], before: str) -> None:
+        """Encode the pieces, each after ``before``; words go to the tokenizer's model alone."""
+        if self.letters:
+            words = [p for p in pieces if p.isalpha() and _WORD.fullmatch(p)]
+            pieces = pieces.difference(words)
+            table.update(zip(words, self._words(words, before)))
+        for batch in by_bytes(pieces, ENCODE_BYTES):
+            table.update(zip(batch, self._encode([before + p for p in batch])))
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _plain_form(self) -> Callable[[str], str] | None:
-        """What the tokenizer's model gets for a space and a word of A-Z and a-z; None if that can't be told.
+    def _words(self, words: list[str], before: str) -> list[bytes]:
+        tokenize, (lower, mark), letters = self.tokenizer.model.tokenize, self.form, self.letters
+        start = mark if before else ""
+        return [_packed([t.id for t in tokenize(start + (w.lower() if lower else w).translate(letters))]) for w in words]
+
+    def _probe(self) -> None:
+        """Find out what the tokenizer's model gets for a word: in lower case or not, with a mark for the space or not.
 
-        Such words are most of the pieces, and the model alone encodes them several times as fast.
+        If no form gives the tokenizer's own ids, words are encoded like any other piece.
         """
-        words = ["the", "Word", "CAPITALS", "reEntrant", "x"]
-        want = self._encode([" " + w for w in words])
-        for form in (str.lower, "\u0120{}".format):
-            if [_packed([t.id for t in self.tokenizer.model.tokenize(form(w))]) for w in words] == want:
-                return form
-        return None
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        letters = {c: spelled(chr(c))[0][0] for c in range(0xC0, 0x180)}
+        words = ["the", "Word", "CAPITALS", "reEntrant", "x", "élève", "GRÖSSE", "señor"]
+        want = self._encode([" " + w for w in words]) + self._encode(words)
+        for self.form in ((True, ""), (False, "\u0120")):
+            self.letters = letters
+            if self._words(words, " ") + self._words(words, "") == want:
+                return
+        self.letters = {}
 
 
 def _packed(ids: list[int]) -> bytes:
