@@ -24,8 +24,8 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſ"
 _WORD = re.compile(f"[{_LETTERS}]+")
 _RUNS = re.compile(rf"[{_LETTERS}]+|[0-9]+|[!-&(-/:;=?@\[-`{{}}~]+|\n(?!\n)")
 
-# Pieces a worker keeps (about 250 MB at most); beyond it, the table starts afresh.
-MAX_PIECES = 1_200_000
+# Pieces a worker keeps (about 100 MB); beyond it, the table starts afresh.
+MAX_PIECES = 500_000
 # UTF-8 bytes of pieces that go to the tokenizer in one text.
 ENCODE_BYTES = 1 << 15
 

@@ -22,7 +22,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+                limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``limit`` bytes of text each, one row at least."""
     for batch in batches:
         texts = batch.column(column)
