@@ -26,7 +26,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
-# Characters of one slice of the window's steps; strings that are shorter aren't judged.
+# Characters in the window; shorter strings aren't judged.
 WINDOW = 20
 
 
@@ -47,9 +47,6 @@ CLASSES = (CharacterClass(re.compile(r"[0-9]+"), math.inf),
 # Random-looking strings that aren't secrets: UUIDs, content hashes that name their kind, sample keys.
 ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"sha(1|256|384|512)-.*", r".*(EXAMPLE|example).*")
 
-_PLOGP = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
-
-
 def random_runs(text: str, bits: float, window: int = WINDOW) -> list[tuple[int, int]]:
     """Stretches of ``text`` covered by windows of at least ``bits`` of entropy per character.
 
@@ -57,14 +54,14 @@ def random_runs(text: str, bits: float, window: int = WINDOW) -> list[tuple[int,
     """
     counts: dict[str, int] = {}
     total, runs = 0.0, []
-    plogp = _PLOGP if window <= WINDOW else [0.0, *(n * math.log2(n) for n in range(1, window + 1))]
+    plogp = [0.0, *(n * math.log2(n) for n in range(1, window + 1))]
     for end, new in enumerate(text, 1):
-        n = counts[new] = counts.get(new, 0) + 1
-        total += plogp[n] - plogp[n - 1]
         if end > window:
             old = text[end - window - 1]
             n = counts[old] = counts[old] - 1
             total += plogp[n] - plogp[n + 1]
+        n = counts[new] = counts.get(new, 0) + 1
+        total += plogp[n] - plogp[n - 1]
         if end >= window and math.log2(window) - total / window >= bits:
             start = end - window
             if runs and start <= runs[-1][1]:
