@@ -10,7 +10,10 @@ fails the job (``FAILFAST``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +28,8 @@ STATUS = T.StructType(
 )
 # The status is parsed with ``tasks`` as a variant, so an absent list (SQL null)
 # can be told apart from an explicit JSON null.
-_STATUS_PARSE = "id string, action string, state string, tasks variant"
-_TASKS_DDL = "array<struct<id:string,action:string,state:string,worker:string>>"
+_STATUS_DDL = "id:string,action:string,state:string,tasks:variant"
+_TASK_DDL = "id:string,action:string,state:string,worker:string"
 
 JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "mode": "FAILFAST"}
 
@@ -83,12 +86,26 @@ def holds_nested_value(text: Column, parsed: Column, fields) -> Column:
     return F.when(suspect, nested).otherwise(F.lit(False))
 
 
-def has_trailing_text(text: Column) -> Column:
-    """True when something other than blanks follows the closing brace of the object."""
-    return F.coalesce(~F.btrim(text, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+def parse_one_object(text: Column, fields: str) -> Column:
+    """``text`` parsed as exactly one JSON object with these ``fields`` (DDL), null for null.
+
+    A parser stops at the end of the first object. The text is therefore parsed as
+    the first field of an outer object whose second field comes after it: unless
+    the parser gets there, the text holds something else and the job fails.
+    """
+    outer = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":true}}')),
+                        f"value struct<{fields}>, `{_END}` boolean", JSON_OPTIONS)
+    return bind(outer, lambda o: F.when(text.isNull() | F.coalesce(o[_END], F.lit(False)), o["value"])
+                .otherwise(F.raise_error(F.lit(_MALFORMED))))
+
+
+# Name of the field that follows a value when it is parsed.
+_END = "-- end of value --"
+_MALFORMED = "malformed record: not one JSON object, or an object or array in a string field"
 
 
-_NESTED_VALUE = "malformed record: not one JSON object, or an object or array in a string field"
+def _or_fail(record: Column, bad: Column) -> Column:
+    return F.when(bad, F.raise_error(F.lit(_MALFORMED))).otherwise(record)
 
 
 def decode_task(value: Column | str) -> Column:
@@ -97,35 +114,39 @@ def decode_task(value: Column | str) -> Column:
     A value with an object or array in one of its string fields fails the job.
     """
     def parse(text: Column) -> Column:
-        def verify(p: Column) -> Column:
-            bad = has_trailing_text(text) | holds_nested_value(text, p, TASK_FIELDS)
-            return F.when(bad, F.raise_error(F.lit(_NESTED_VALUE))).otherwise(p)
-        return bind(F.from_json(text, TASK, JSON_OPTIONS), verify)
+        return bind(parse_one_object(text, _TASK_DDL), lambda p: _or_fail(p, holds_nested_value(text, p, TASK_FIELDS)))
     return bind(quote_bare_numbers(json_text(value)), parse)
 
 
+def _tasks_list(tasks: Column) -> Column:
+    """The list of Tasks in a variant; an object or array in a string field of one fails the job."""
+    def nested(entry: Column) -> Column:
+        return reduce(or_, [F.coalesce(F.schema_of_variant(entry[f]).rlike("^(OBJECT|ARRAY)"), F.lit(False)) for f in TASK_FIELDS])
+
+    def check(found: Column) -> Column:
+        suspect = F.exists(found, lambda t: reduce(or_, [F.coalesce(F.substring(t[f], 1, 1).isin("{", "["), F.lit(False)) for f in TASK_FIELDS]))
+        fields = ",".join(f"{f}:variant" for f in TASK_FIELDS)
+        return _or_fail(found, F.when(F.coalesce(suspect, F.lit(False)),
+                                      F.exists(F.variant_get(tasks, "$", f"array<struct<{fields}>>"), nested)).otherwise(F.lit(False)))
+    return bind(F.variant_get(tasks, "$", f"array<struct<{_TASK_DDL}>>"), check)
+
+
 def decode_status(value: Column | str) -> Column:
     """JSON TaskStatus value to ``struct<id, action, state, tasks array<Task>>``.
 
     An absent ``tasks`` field gives an empty list, an explicit null gives null,
-    and a null status gives null. The list is parsed as a variant, so the
-    active session is set to keep the last of repeated keys inside it. An
-    object or array in a string field fails the job.
+    and a null status gives null. The list is parsed as a variant; the session
+    settings of :func:`streamfold.session.configure` keep the last of repeated keys inside it.
+    An object or array in a string field, of the status or of a task in the list, fails the job.
     """
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        active.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     def parse(text: Column) -> Column:
         def shape(p: Column) -> Column:
-            tasks = F.when(p["tasks"].isNull(), F.array().cast(TASKS)).otherwise(
-                F.variant_get(p["tasks"], "$", _TASKS_DDL))
+            tasks = F.when(p["tasks"].isNull(), F.array().cast(TASKS)).otherwise(_tasks_list(p["tasks"]))
             status = F.struct(p["id"].alias("id"), p["action"].alias("action"), p["state"].alias("state"),
                               tasks.alias("tasks"))
             return (F.when(p.isNull(), F.lit(None).cast(STATUS))
-                    .when(has_trailing_text(text) | holds_nested_value(text, p, ("id", "action", "state")),
-                          F.raise_error(F.lit(_NESTED_VALUE)))
-                    .otherwise(status))
-        return bind(F.from_json(text, _STATUS_PARSE, JSON_OPTIONS), shape)
+                    .otherwise(_or_fail(status, holds_nested_value(text, p, ("id", "action", "state")))))
+        return bind(parse_one_object(text, _STATUS_DDL), shape)
     return bind(quote_bare_numbers(json_text(value)), parse)
 
 

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamfold.session import work_dir
+
 DEFAULT_OFFSET_SPAN = 1 << 16
-DEFAULT_TIME_SPAN_US = 60 * 60 * 1_000_000
 
 
 def offset_bucket(offset: str = "offset", span: int = DEFAULT_OFFSET_SPAN) -> Column:
@@ -23,9 +24,16 @@ def offset_bucket(offset: str = "offset", span: int = DEFAULT_OFFSET_SPAN) -> Co
     return F.floor(F.col(offset) / F.lit(span)).cast("long")
 
 
-def time_bucket(ts: str = "timestamp", span_us: int = DEFAULT_TIME_SPAN_US) -> Column:
-    """Bucket of a timestamp: consecutive ranges of ``span_us`` microseconds."""
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(span_us)).cast("long")
+def in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """The rows with the number of their ``range``: stretches of ``order`` with about equal numbers of rows.
+
+    However many rows a key has, a (key, range) group is never larger than a
+    range. The rows are written once, because a range is only sure to stay the same in a stored table.
+    """
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    path = work_dir(df.sparkSession, "ranges")
+    dealt.withColumn("range", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: Sequence[Column],

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.functions.codec import encode_json, status_struct, task_struct
-from streamfold.operators.ordered import DEFAULT_TIME_SPAN_US, running_count, time_bucket
+from streamfold.operators.ordered import in_ranges, running_count
 from streamfold.operators.records import INITIAL, decoded_statuses, decoded_tasks
 
 OK = "OK"
@@ -66,15 +66,15 @@ def task_rollup(reply_records: DataFrame, quorum: int = QUORUM) -> DataFrame:
     return rollup(reply_rows(reply_records), ["timestamp", "partition", "offset"], quorum)
 
 
-def status_changelog(reply_records: DataFrame, quorum: int = QUORUM,
-                     span_us: int = DEFAULT_TIME_SPAN_US) -> DataFrame:
+def status_changelog(reply_records: DataFrame, quorum: int = QUORUM, ranges: int | None = None) -> DataFrame:
     """One status per reply: seq = rank of the reply within its id by (timestamp, partition, offset).
 
-    Ranks are computed over time buckets, so the long-lived task that every
-    partition answers does not collect in one task.
+    Replies are ranked over ranges of about equal row counts (see ``in_ranges``), so
+    the long-lived task that every partition answers does not collect in one task.
     """
-    ranked = running_count(reply_rows(reply_records), keys=["id"], order=["timestamp", "partition", "offset"],
-                           buckets=[time_bucket("timestamp", span_us)], name="seq")
+    order = ["timestamp", "partition", "offset"]
+    dealt = in_ranges(reply_rows(reply_records), ["id", *order], ranges)
+    ranked = running_count(dealt, keys=["id"], order=order, buckets=[F.col("range")], name="seq").drop("range")
     return ranked.withColumn("state", quorum_state(F.col("seq"), quorum))
 
 
@@ -83,6 +83,11 @@ def status_update_json(id_: Column, tasks: Column, state: Column) -> Column:
     return encode_json(status_struct(id_, F.lit(None), state, tasks))
 
 
+def status_delta_json(id_: Column, state: Column, replies: Column, reply: Column) -> Column:
+    """One update of a task's status: its state, how many replies it has, and the reply that made the change."""
+    return encode_json(F.struct(id_.alias("id"), state.alias("state"), replies.alias("replies"), reply.alias("reply")))
+
+
 def reply_json() -> Column:
     """The reply Task of columns id, action, state and worker as compact JSON."""
     return encode_json(task_struct(F.col("id"), F.col("action"), F.col("state"), F.col("worker")))

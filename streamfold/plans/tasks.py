@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from streamfold.functions.codec import TASKS, decode_status, task_struct
 from streamfold.operators import records as R
 from streamfold.operators import tasks as T
-from streamfold.operators.ordered import time_bucket
+from streamfold.operators.ordered import in_ranges
 from streamfold.operators.tables import latest_by_key
 from streamfold.session import work_dir
-from streamfold.sources.topics import (ENVELOPE_COLUMNS, as_envelope, key_text, publish,
+from streamfold.sources.topics import (ENVELOPE_COLUMNS, as_envelope, key_text, publish, publish_changelog,
                                        read_topic_table, records)
 
 STATUS = "status_topic"
@@ -256,19 +256,22 @@ def json_encode_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.select(key_text("key").alias("id"), F.col("value").cast("string").alias("value"))
 
 
-def task_status_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A status after each reply: seq within its id in arrival order, PENDING then OK.
+def publish_status_changelog(log: DataFrame, path: str) -> DataFrame:
+    """Status updates as a topic keyed by task id, each task's in the order of its replies.
 
-    Each update is published to the status topic keyed by id with the reply
-    that triggered it and the running count (see the package notes on lists).
+    A record holds the state, the number of replies so far and the reply that
+    made the change. The replies before it are in the records before it.
     """
-    log = T.status_changelog(reply_records(spark, tables_dir))
-    out = work_dir(spark, "task_status_changelog")
-    topic = publish(as_envelope(log, STATUS_TOPIC, key=F.col("id"),
-                                value=T.status_update_json(F.col("id"), F.array(F.col("task")), F.col("state")),
-                                carry={"source_partition": F.col("partition"), "source_offset": F.col("offset"),
-                                       "id": F.col("id"), "seq": F.col("seq"), "state": F.col("state")}),
-                    f"{out}/{STATUS_TOPIC}", carried=True)
+    carried = {"source_partition": F.col("partition"), "source_offset": F.col("offset"), "id": F.col("id"),
+               "seq": F.col("seq"), "state": F.col("state")}
+    value = T.status_delta_json(F.col("id"), F.col("state"), F.col("seq"), F.col("task"))
+    return publish_changelog(log, path, STATUS_TOPIC, "id", "seq", value, carried)
+
+
+def task_status_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A status after each reply, published keyed by id: seq within its id in arrival order, PENDING then OK."""
+    topic = publish_status_changelog(T.status_changelog(reply_records(spark, tables_dir)),
+                                     f"{work_dir(spark, 'task_status_changelog')}/{STATUS_TOPIC}")
     return topic.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
                         "id", "seq", "state")
 
@@ -392,8 +395,8 @@ def fold_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     The accumulator holds the reply count, the distinct workers seen, the
     first reply's worker and the last reply's state; the finish applies the
     quorum rule, so ``state`` matches the roll-up's. The step has an
-    associative combine, so each id is folded per hour of replies and the
-    hourly results are combined: the long-lived task is spread over its hours.
+    associative combine, so replies are folded over ranges of bounded size and
+    each id's results are combined: the long-lived task is spread over many ranges.
     """
     replies = T.reply_rows(reply_records(spark, tables_dir))
     zero = F.struct(F.lit(0).cast("long").alias("replies"), F.array().cast("array<string>").alias("workers"),
@@ -411,8 +414,9 @@ def fold_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.when(a["replies"] == 0, b["first_worker"]).otherwise(a["first_worker"]).alias("first_worker"),
                         F.when(b["replies"] == 0, a["last_state"]).otherwise(b["last_state"]).alias("last_state"))
 
-    folded = T.fold_by_key(replies, "id", ["timestamp", "partition", "offset"], F.col("task"), zero, step,
-                           combine=combine, bucket=time_bucket("timestamp"))
+    order = ["timestamp", "partition", "offset"]
+    folded = T.fold_by_key(in_ranges(replies, ["id", *order]), "id", order, F.col("task"), zero, step,
+                           combine=combine, bucket=F.col("range"))
     return folded.select("id", F.col("result.replies").alias("replies"),
                          T.quorum_state(F.col("result.replies")).alias("state"),
                          F.array_join(F.array_sort("result.workers"), ",").alias("workers"),
@@ -420,7 +424,7 @@ def fold_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("result.last_state").alias("last_reply_state"))
 
 
-def scatter_gather_fixpoint(spark: SparkSession, tables_dir: str, max_rounds: int = 100) -> DataFrame:
+def scatter_gather_fixpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the status -> worker -> counter cycle in rounds until a round appends nothing.
 
     Round 1 takes every status record; each later round only the records the
@@ -428,36 +432,24 @@ def scatter_gather_fixpoint(spark: SparkSession, tables_dir: str, max_rounds: in
     topic (a folder per round), which also cuts the plan's lineage.
     """
     out = work_dir(spark, "scatter_gather_fixpoint")
-    taken = status_records(spark, tables_dir, "value").select("partition", "offset", "value")
-    all_replies = None
-    rounds = 0
-    while rounds < max_rounds:
+    taken, rounds = status_records(spark, tables_dir, "value"), 0
+    while True:
         rounds += 1
-        replies = (T.task_reply(T.filter_initial(R.decoded_statuses(taken)))
+        replies = (T.task_reply(T.filter_initial(R.decoded_statuses(taken.select("partition", "offset", "value"))))
                    .where(F.col("id").isNotNull())
-                   .select("id", "action", "state", "worker", F.lit(rounds).alias("round")))
+                   .select("id", task_struct(F.col("id"), F.col("action"), F.col("state"), F.col("worker")).alias("task")))
         replies.write.parquet(f"{out}/replies/round={rounds}")
-        new = spark.read.parquet(f"{out}/replies/round={rounds}")
-        if new.isEmpty():
-            break
-        all_replies = spark.read.parquet(f"{out}/replies")
-        touched = new.select("id").distinct()
+        all_replies = spark.read.schema(replies.schema.add("round", "int")).parquet(f"{out}/replies")
+        touched = all_replies.where(F.col("round") == rounds).select("id").distinct()
         statuses = (all_replies.join(touched, "id", "left_semi")
-                    .groupBy("id").agg(F.count(F.lit(1)).alias("replies"),
-                                       F.collect_list(task_struct(F.col("id"), F.col("action"), F.col("state"),
-                                                                  F.col("worker"))).alias("tasks")))
-        appended = statuses.select(
-            F.lit(rounds).alias("partition"), F.monotonically_increasing_id().alias("offset"),
-            T.status_update_json(F.col("id"), F.col("tasks").cast(TASKS), T.quorum_state(F.col("replies"))).alias("value"))
-        appended.write.parquet(f"{out}/{STATUS_TOPIC}/round={rounds}")
-        taken = spark.read.parquet(f"{out}/{STATUS_TOPIC}/round={rounds}").select("partition", "offset", "value")
+                    .groupBy("id").agg(F.count(F.lit(1)).alias("replies"), F.collect_list("task").alias("tasks")))
+        taken = publish(as_envelope(statuses, STATUS_TOPIC, key=F.col("id"),
+                                    value=T.status_update_json(F.col("id"), F.col("tasks"), T.quorum_state(F.col("replies")))),
+                        f"{out}/{STATUS_TOPIC}/round={rounds}")
         if taken.isEmpty():
-            break
-    if all_replies is None:
-        return spark.createDataFrame([], "id string, state string, replies bigint, rounds int")
-    return (all_replies.groupBy("id").agg(F.count(F.lit(1)).alias("replies"))
-            .select("id", T.quorum_state(F.col("replies")).alias("state"), "replies",
-                    F.lit(rounds).cast("int").alias("rounds")))
+            return (all_replies.groupBy("id").agg(F.count(F.lit(1)).alias("replies"))
+                    .select("id", T.quorum_state(F.col("replies")).alias("state"), "replies",
+                            F.lit(rounds).cast("int").alias("rounds")))
 
 
 def reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

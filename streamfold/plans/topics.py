@@ -11,7 +11,7 @@ from streamfold.functions.headers import header_count
 from streamfold.functions.text import utf8_text
 from streamfold.operators import quality as Q
 from streamfold.session import work_dir
-from streamfold.sources.topics import (as_envelope, key_text, publish, publish_routed, read_topic,
+from streamfold.sources.topics import (as_envelope, key_text, publish, publish_routed, read_table, read_topic,
                                        read_topic_table, records)
 from streamfold.sources.writes import append_once
 
@@ -102,7 +102,7 @@ def topic_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_write_routed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each reply record to the topic named in its row: one folder per distinct topic name."""
+    """Write each reply record to the topic named in its row, and read all topics back."""
     recs = records(read_topic_table(spark, tables_dir, "replies_topic"), "value", "headers")
     out = work_dir(spark, "topic_write_routed")
     back = publish_routed(as_envelope(recs, F.col("topic"), value=F.col("value"), headers=F.col("headers"),
@@ -121,6 +121,23 @@ def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.partition_offsets(all_topic_rows(spark, tables_dir))
 
 
+def topic_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reader and topic partition: where it reads next, the last offset, and how many offsets it trails.
+
+    A reader without a position in the log's range starts again from the first
+    record. Partitions without records give nulls.
+    """
+    ends = all_topic_rows(spark, tables_dir).groupBy("topic", "partition").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last_offset"))
+    positions = (read_table(spark, tables_dir, "reader_positions")
+                 .select("reader", "topic", "partition", "committed_offset").dropDuplicates(["reader", "topic", "partition"]))
+    in_log = F.col("committed_offset").between(F.col("first"), F.col("last_offset") + 1)
+    return (positions.join(ends, ["topic", "partition"], "left")
+            .withColumn("next_offset", F.when(in_log, F.col("committed_offset")).otherwise(F.col("first")))
+            .select("reader", "topic", "partition", "next_offset", "last_offset",
+                    (F.col("last_offset") + 1 - F.col("next_offset")).alias("lag")))
+
+
 def topic_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic table: records, null keys and values, empty and invalid UTF-8 values, late records, records with headers."""
     reports = [Q.quality_report(read_topic_table(spark, tables_dir, t), t) for t in TOPIC_TABLES]

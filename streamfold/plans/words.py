@@ -16,7 +16,7 @@ from streamfold.operators.tables import count_by_key as _count_by_key
 from streamfold.operators import tables as TB
 from streamfold.operators.tables import count_table, lookup, upsert_counts
 from streamfold.session import work_dir
-from streamfold.sources.topics import as_envelope, key_text, publish, read_table, read_topic_table, records
+from streamfold.sources.topics import as_envelope, key_text, publish, publish_changelog, read_table, read_topic_table, records
 
 LINES = "lines_topic"
 COUNTS = "counts_topic"
@@ -92,20 +92,21 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
-def word_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-token running counts, published as a count topic keyed by word (8-byte values).
+def publish_word_changelog(tokens: DataFrame, path: str) -> DataFrame:
+    """Running counts of the tokens as a count topic in which each word's counts follow one another.
 
-    One write: the topic records carry the token's position, word and count
-    beside the envelope, and the result is read back from it.
+    Loading the topic's latest value per key gives the word counts. The token's
+    position, word and count stand beside each record.
     """
-    log = W.word_changelog(line_tokens(spark, tables_dir))
-    out = work_dir(spark, "word_count_changelog")
-    topic = publish(as_envelope(log, COUNT_TOPIC, key=F.col("word").cast("binary"), value=encode_long("count"),
-                                partition=F.col("partition"),
-                                carry={"source_offset": F.col("offset"), "pos": F.col("pos"), "word": F.col("word"),
-                                       "count": F.col("count")}),
-                    f"{out}/{COUNT_TOPIC}", carried=True)
-    return topic.select("partition", F.col("source_offset").alias("offset"), "pos", "word", "count")
+    carried = {"source_partition": F.col("partition"), "source_offset": F.col("offset"), "pos": F.col("pos"),
+               "word": F.col("word"), "count": F.col("count")}
+    return publish_changelog(W.word_changelog(tokens), path, COUNT_TOPIC, "word", "count", encode_long("count"), carried)
+
+
+def word_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-token running counts, published as a count topic keyed by word (8-byte values)."""
+    topic = publish_word_changelog(line_tokens(spark, tables_dir), f"{work_dir(spark, 'word_count_changelog')}/{COUNT_TOPIC}")
+    return topic.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"), "pos", "word", "count")
 
 
 def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,23 +121,33 @@ def publish(df: DataFrame, path: str, carried: bool = False) -> DataFrame:
     return read_topic(df.sparkSession, path)
 
 
-def publish_routed(df: DataFrame, path: str, rows_per_chunk: int = 1 << 20) -> DataFrame:
-    """Write each row to the topic named in its ``topic`` column: one folder per topic name.
+def publish_changelog(rows: DataFrame, path: str, topic: str, key: str, order: str, value: Column,
+                      carry: dict[str, Column] | None = None, partitions: int = 16) -> DataFrame:
+    """Publish updates so that reading the log in offset order replays each key's updates in ``order``.
 
-    Rows are grouped by (topic, partition, offset range) before the write, so a
-    small topic is one file and a topic holding a large share of rows is
-    written by many tasks; files keep (partition, offset) order. Returns all
-    target topics read back, with the topic name restored from the folder layout.
+    A key's records share one topic partition. Rows are sorted by (key, order)
+    over ranges of both, so the updates of a hot key are written by several tasks,
+    and offsets follow that sort.
     """
-    spark = df.sparkSession
-    chunk = F.floor(F.col("offset") / F.lit(rows_per_chunk))
-    (df.select(*[c for c in ENVELOPE_COLUMNS if c in df.columns])
-       .repartition("topic", "partition", chunk)
-       .sortWithinPartitions("topic", "partition", "offset")
-       .write.mode("errorifexists").partitionBy("topic").parquet(path))
-    return (spark.read.option("basePath", path)
-            .schema(T.StructType([f for f in ENVELOPE.fields if f.name != "topic"] + [T.StructField("topic", T.StringType())]))
-            .parquet(path))
+    placed = rows.repartitionByRange(key, order).sortWithinPartitions(key, order)
+    return publish(as_envelope(placed, topic, key=F.col(key), value=value,
+                               partition=F.pmod(F.xxhash64(key), F.lit(partitions)), carry=carry), path, carried=True)
+
+
+def publish_routed(df: DataFrame, path: str) -> DataFrame:
+    """Write each row to the topic named in its ``topic`` column and return all topics read back.
+
+    Topics share one table that is sorted by (topic, partition, offset), so the
+    number of files follows the data and not the number of names. Read a single
+    topic with :func:`read_routed`.
+    """
+    rows = df.select(*[c for c in ENVELOPE_COLUMNS if c in df.columns])
+    return publish(rows.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION), path)
+
+
+def read_routed(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """One topic of a routed write in log order; files and row groups of other topics are skipped."""
+    return read_topic(spark, path).where(F.col("topic") == topic).orderBy("partition", "offset")
 
 
 def kafka_read_options(bootstrap: str, topics: str, starting: str = "earliest") -> dict[str, str]:

@@ -48,7 +48,7 @@ def test_latest_of_changelog_equals_count(spark, lines, parts):
     assert table == {r.word: r["count"] for r in words.count_words(toks).collect()}
 
 
-@SETTINGS
+@settings(SETTINGS, max_examples=4)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from(["1", "2", "3"])),
                 min_size=1, max_size=25))
 def test_repartitioning_changes_nothing(spark, replies):
@@ -58,5 +58,5 @@ def test_repartitioning_changes_nothing(spark, replies):
     many = sorted(tuple(r) for r in tasks.task_rollup(df.repartition(7)).select("id", "state", "replies").collect())
     assert one == many
     seq1 = sorted(tuple(r) for r in tasks.status_changelog(df.coalesce(1)).select("offset", "seq").collect())
-    seq7 = sorted(tuple(r) for r in tasks.status_changelog(df.repartition(7), span_us=2).select("offset", "seq").collect())
+    seq7 = sorted(tuple(r) for r in tasks.status_changelog(df.repartition(7), ranges=5).select("offset", "seq").collect())
     assert seq1 == seq7

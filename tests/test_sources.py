@@ -20,7 +20,7 @@ def test_append_once_and_routed_publish(spark, scratch):
     assert append_once(rows, f"{scratch}/t", "w1") is True
     assert append_once(rows, f"{scratch}/t", "w1") is False
     assert TP.read_topic(spark, f"{scratch}/t").count() == 3
-    back = TP.publish_routed(rows, f"{scratch}/routed", rows_per_chunk=1)
+    back = TP.publish_routed(rows, f"{scratch}/routed")
     got = sorted((r.topic, r.value or b"") for r in back.collect())
     assert got == [("t", b""), ("t", b"a"), ("u", b"c")]
 

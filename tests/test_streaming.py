@@ -133,13 +133,12 @@ def test_python_worker_matches_column_worker(spark):
     assert all(r.a == r.b for r in got)
 
 
-def test_bounded_redelivery_horizon(spark, scratch):
-    rows = [env('{"id":"t%d","state":"INITIAL"}' % i, key=f"t{i}", offset=i, ts=T0 + dt.timedelta(minutes=i))
-            for i in range(8)]
-    for _ in _two_slices(spark, rows, f"{scratch}/src"):
-        J.start_json_rewrite(spark, f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out", horizon="1 hour")
-    got = sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == list(range(8))
+def test_new_records_are_kept_however_late(spark, scratch):
+    rows = [env('{"id":"t%d","state":"INITIAL"}' % i, key=f"t{i}", offset=i, ts=T0 + dt.timedelta(hours=i)) for i in range(8)]
+    late = env('{"id":"late"}', offset=8, ts=T0 - dt.timedelta(days=30))
+    for _ in _two_slices(spark, [*rows, late], f"{scratch}/src"):
+        J.start_json_rewrite(spark, f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out")
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(9))
 
 
 def test_bounded_micro_batches_give_the_same_changelog(spark, scratch):

@@ -33,8 +33,8 @@ def test_quorum_counts_replies_not_workers(spark):
 
 
 def test_status_changelog_per_reply(spark):
-    for span in (1_000_000, 3_600_000_000):
-        log = TK.status_changelog(_replies(spark, QUORUM_CASE), span_us=span)
+    for ranges in (1, 5):
+        log = TK.status_changelog(_replies(spark, QUORUM_CASE), ranges=ranges)
         got = sorted((r.id, r.seq, r.state) for r in log.collect())
         assert got == [("a", 1, "PENDING"), ("b", 1, "PENDING"), ("b", 2, "OK"), ("c", 1, "PENDING"), ("c", 2, "OK"),
                        ("d", 1, "PENDING"), ("d", 2, "OK"), ("e", 1, "PENDING"), ("e", 2, "OK"), ("e", 3, "OK")]

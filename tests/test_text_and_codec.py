@@ -52,15 +52,19 @@ def test_decode_task_cases(spark):
 
 # malformed JSON values, made up for the test
 @pytest.mark.parametrize("bad", ["{bad", '[{"id":"a"}]', '"text"', '{"id":{"a":1}}', '{"worker":[1]}',
-                                 '{"id":"a"} trailing'])
+                                 '{"id":"a"} trailing', '{"id":"a"}{"id":"b"}', '{"id":"a"} junk }', '{"id":"a"},{"id":"b"}',
+                                 '{"id":"a"}} x}', '{"id":"a"}] x}'])
 def test_malformed_task_fails_the_job(spark, bad):
     df = spark.createDataFrame([(bad,)], "v string")
     with pytest.raises(Exception):
         df.select(codec.decode_task("v")).collect()
 
 
-def test_malformed_status_fails_the_job(spark):
-    df = spark.createDataFrame([('{"state":{"x":1},"tasks":[]}',)], "v string")
+# malformed JSON values, made up for the test
+@pytest.mark.parametrize("bad", ['{"state":{"x":1},"tasks":[]}', '{"tasks":[{"id":{"x":1}}]}', '{"tasks":[{"id":"a"},{"worker":[1]}]}',
+                                 '{"tasks":[]}{"tasks":[]}'])
+def test_malformed_status_fails_the_job(spark, bad):
+    df = spark.createDataFrame([(bad,)], "v string")
     with pytest.raises(Exception):
         df.select(codec.decode_status("v")).collect()
 
