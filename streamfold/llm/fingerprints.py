@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamfold.llm.tables import text_slices
+from streamfold.llm.tables import short_batches, text_slices
 
 BUCKETS = 256
 # Mean difference of the bucket codes of unrelated digests (1.25 for each bucket), which counts as no likeness.
@@ -57,7 +57,7 @@ def with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     stand in the order of their texts; rows with a null id come last.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    rows = short_batches(docs).select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(docs.select(F.col(id_column).cast("double").alias("id"))
                       .approxQuantile("id", [i / ranges for i in range(1, ranges)], 0.2 / ranges)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamfold.llm.tables import text_slices
+from streamfold.llm.tables import short_batches, text_slices
 
 # Hash buckets of n-grams of 1 to 3 characters.
 BUCKETS = 1 << 16
@@ -140,7 +140,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = ROWS_PER_LA
     Document frequencies cover all rows. The classifier is fitted in one task on
     about ``rows_per_language`` rows of each language, chosen by a hash of the id.
     """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("lang"))
+    rows = short_batches(labelled).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("lang"))
     rows = rows.where(F.col("lang").isNotNull())
     sizes = rows.groupBy("lang").count()
     picked = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) * F.col("count") < F.lit(rows_per_language << 30)
@@ -174,7 +174,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
     Only the text counts. A null text or one without any letter is ``und`` with
     score 0, as are all texts without a model. Columns of ``docs`` with these two names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = short_batches(docs).drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamfold.llm.tables import text_slices, written
+from streamfold.llm.tables import short_batches, text_slices, written
 
 # Text bytes that share one word list.
 CHUNK_BYTES = 32 << 20
@@ -96,7 +96,7 @@ def _coded(docs: DataFrame, id_column: str, text_column: str, held_out: Column)
                  pa.array(distinct.tolist(), pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], names)
             chunk += 1
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    rows = short_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = rows.schema["id"].dataType.simpleString()
     coded = written(rows.mapInArrow(code, f"kind string, chunk long, id {kind}, held_out boolean, codes binary, code int, word string, trained long"), "coded-texts")
     return (coded.where("kind = 'text'").select("chunk", "id", "held_out", "codes"),

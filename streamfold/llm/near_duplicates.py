@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamfold.llm.components import connected_components
-from streamfold.llm.tables import text_slices, written
+from streamfold.llm.tables import short_batches, text_slices, written
 
 WORDS = 5
 SKETCH = 64
@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, similarity: Fraction = Fraction(85, 100), w
     with nothing. Rows that repeat an id are texts of one document; rows without an id are
     kept, without a component.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = short_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketches = _sketches(rows, words, sketch)
     classes = written(sketches.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("first")), "classes")
     firsts = sketches.join(classes, (sketches["digest"] == classes["digest"]) & (sketches["id"] == classes["first"])).select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.llm.pieces import encoder
-from streamfold.llm.tables import text_slices, written
+from streamfold.llm.tables import short_batches, text_slices, written
 
 # Pieces that one task packs. Each task leaves at most its open bins partly filled.
 PIECES_PER_TASK = 50_000
@@ -93,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                  pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
                 ["id", "piece", "start", "length", "ids"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = short_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return (rows.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids binary")
             .withColumnRenamed("id", id_column))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamfold.llm.tables import text_slices
+from streamfold.llm.tables import short_batches, text_slices
 
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
@@ -101,7 +101,7 @@ def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, id_column: s
             found = [[dict(zip(("start", "end", "kind"), s)) for s in find_secrets(t or "", quiet)] for t in part["text"].to_pylist()]
             yield pa.record_batch([part["id"], pa.array(found, spans)], ["id", "spans"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = short_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return (rows.mapInArrow(scan, f"id {rows.schema['id'].dataType.simpleString()}, spans {kind}")
             .withColumnRenamed("id", id_column))
 
@@ -128,4 +128,4 @@ def redact_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, mark: str
             texts = pa.array([clean(t) for t in part.column(at).to_pylist()], part.schema.field(at).type)
             yield part.set_column(at, part.schema.field(at), texts)
 
-    return docs.mapInArrow(redact, docs.schema)
+    return short_batches(docs).mapInArrow(redact, docs.schema)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from streamfold.session import work_dir
 
+BATCH_ROWS = 1000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared work folder and read back.
@@ -21,6 +23,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def short_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands at most ``BATCH_ROWS`` at a time to Python.
+
+    Spark's usual 10,000 rows of whole texts, several times copied, would fill an executor's memory.
+    """
+    name, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", docs.sparkSession.conf
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return docs
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``limit`` bytes of text each, one row at least."""
@@ -34,3 +47,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             size += n or 0
         if start < batch.num_rows:
             yield batch.slice(start)
+        pa.default_memory_pool().release_unused()

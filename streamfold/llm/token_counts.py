@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.llm.pieces import encoder
-from streamfold.llm.tables import text_slices
+from streamfold.llm.tables import short_batches, text_slices
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048,
@@ -31,7 +31,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048,
             yield pa.record_batch([part["id"], size, pa.array(lengths, pa.int64())],
                                   ["id", "n_bytes", "n_tokens"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = short_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return (rows.mapInArrow(count, f"id {kind}, n_bytes long, n_tokens long")
             .withColumnRenamed("id", id_column)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from streamfold.llm import simple8b
 from streamfold.llm.pieces import encoder
-from streamfold.llm.tables import text_slices
+from streamfold.llm.tables import short_batches, text_slices
 
 # Text bytes that one segment covers, one document at least.
 SEGMENT_BYTES = 4 << 20
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 ["part", "first", "size", "ids", "sizes", "words", "blocks", "escapes"])
             first += coded.size
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = short_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     (rows.repartitionByRange("id").sortWithinPartitions("id")
      .mapInArrow(code, f"part int, first long, size long, ids array<{kind}>, sizes array<long>, words binary, blocks binary, escapes binary")
