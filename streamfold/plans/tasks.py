@@ -439,7 +439,7 @@ def scatter_gather_fixpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
                    .where(F.col("id").isNotNull())
                    .select("id", task_struct(F.col("id"), F.col("action"), F.col("state"), F.col("worker")).alias("task")))
         replies.write.parquet(f"{out}/replies/round={rounds}")
-        all_replies = spark.read.schema(replies.schema.add("round", "int")).parquet(f"{out}/replies")
+        all_replies = spark.read.schema(replies.schema.add("round", "integer")).parquet(f"{out}/replies")
         touched = all_replies.where(F.col("round") == rounds).select("id").distinct()
         statuses = (all_replies.join(touched, "id", "left_semi")
                     .groupBy("id").agg(F.count(F.lit(1)).alias("replies"), F.collect_list("task").alias("tasks")))
