@@ -10,6 +10,7 @@ fails the job (``FAILFAST``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -26,10 +27,6 @@ STATUS = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("action", T.StringType()),
      T.StructField("state", T.StringType()), T.StructField("tasks", TASKS)]
 )
-# The status is parsed with ``tasks`` as a variant, so an absent list (SQL null)
-# can be told apart from an explicit JSON null.
-_STATUS_DDL = "id:string,action:string,state:string,tasks:variant"
-_TASK_DDL = "id:string,action:string,state:string,worker:string"
 
 JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "mode": "FAILFAST"}
 
@@ -70,83 +67,89 @@ def quote_bare_numbers(text: Column) -> Column:
     return bind(text, quote)
 
 
-def holds_nested_value(text: Column, parsed: Column, fields) -> Column:
-    """True when a string field of ``parsed`` held a JSON object or array.
+# Name of the field that follows a value when it is parsed.
+_END = "-- end of value --"
+_MALFORMED = "malformed record: not one JSON object, or an object or array in a plain field"
 
-    Spark reads an object in a string field as its JSON text. Only rows where
-    some field's text starts with ``{`` or ``[`` are parsed again, as variants,
-    to tell such a value from a string that merely starts that way.
-    """
-    suspect = F.lit(False)
-    nested = F.lit(False)
-    again = F.from_json(text, ", ".join(f"{f} variant" for f in fields), JSON_OPTIONS)
-    for f in fields:
-        suspect = suspect | F.coalesce(F.substring(parsed[f], 1, 1).isin("{", "["), F.lit(False))
-        nested = nested | F.coalesce(F.schema_of_variant(again[f]).rlike("^(OBJECT|ARRAY)"), F.lit(False))
-    return F.when(suspect, nested).otherwise(F.lit(False))
+
+def _with_leaves(kind: T.DataType, leaf: T.DataType) -> T.DataType:
+    """``kind`` with ``leaf`` as the type of every plain field in it."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_leaves(f.dataType, leaf)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_leaves(kind.elementType, leaf))
+    if isinstance(kind, T.MapType):
+        return T.MapType(T.StringType(), _with_leaves(kind.valueType, leaf))
+    return leaf
 
 
-def parse_one_object(text: Column, fields: str) -> Column:
-    """``text`` parsed as exactly one JSON object with these ``fields`` (DDL), null for null.
+def _any_leaf(value: Column, kind: T.DataType, test: Callable[[Column], Column]) -> Column:
+    """Whether ``test`` holds for any plain field in ``value``."""
+    if isinstance(kind, T.StructType):
+        return reduce(or_, [_any_leaf(value[f.name], f.dataType, test) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.exists(value, lambda v: _any_leaf(v, kind.elementType, test)), F.lit(False))
+    if isinstance(kind, T.MapType):
+        return F.coalesce(F.exists(F.map_values(value), lambda v: _any_leaf(v, kind.valueType, test)), F.lit(False))
+    return F.coalesce(test(value), F.lit(False))
+
+
+def _one_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as exactly one JSON object, null for null.
 
     A parser stops at the end of the first object. The text is therefore parsed as
     the first field of an outer object whose second field comes after it: unless
     the parser gets there, the text holds something else and the job fails.
     """
-    outer = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":true}}')),
-                        f"value struct<{fields}>, `{_END}` boolean", JSON_OPTIONS)
-    return bind(outer, lambda o: F.when(text.isNull() | F.coalesce(o[_END], F.lit(False)), o["value"])
+    outer = T.StructType([T.StructField("value", schema), T.StructField(_END, T.BooleanType())])
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":true}}')), outer, JSON_OPTIONS)
+    return bind(parsed, lambda o: F.when(text.isNull() | F.coalesce(o[_END], F.lit(False)), o["value"])
                 .otherwise(F.raise_error(F.lit(_MALFORMED))))
 
 
-# Name of the field that follows a value when it is parsed.
-_END = "-- end of value --"
-_MALFORMED = "malformed record: not one JSON object, or an object or array in a string field"
+def _decoded(text: Column, schema: T.StructType) -> Column:
+    """A record of ``schema`` from the text of :func:`json_text` with its numbers quoted.
 
-
-def _or_fail(record: Column, bad: Column) -> Column:
-    return F.when(bad, F.raise_error(F.lit(_MALFORMED))).otherwise(record)
+    All plain fields are first read as text. Spark reads an object in such a field as
+    its JSON text too, so rows where some text starts with ``{`` or ``[`` are parsed again, as
+    variants, to tell an object from a string that merely starts that way.
+    """
+    def check(record: Column) -> Column:
+        suspect = _any_leaf(record, schema, lambda v: F.substring(v, 1, 1).isin("{", "["))
+        again = F.from_json(text, _with_leaves(schema, T.VariantType()), JSON_OPTIONS)
+        nested = bind(again, lambda a: _any_leaf(a, schema, lambda v: F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)")))
+        return (F.when(F.when(suspect, nested).otherwise(F.lit(False)), F.raise_error(F.lit(_MALFORMED)))
+                .otherwise(record.cast(schema)))
+    return bind(_one_object(text, _with_leaves(schema, T.StringType())), check)
 
 
-def decode_task(value: Column | str) -> Column:
-    """JSON Task value (bytes or text) to ``struct<id, action, state, worker>``; null for a null Task.
+def decode_json(value: Column | str, schema: T.StructType) -> Column:
+    """JSON record value (bytes or text) to a struct of any ``schema``; null for a null record.
 
-    A value with an object or array in one of its string fields fails the job.
+    ``schema`` may nest structs, arrays and maps with text keys. An object or array
+    in a plain field fails the job, as does text that is no value of the field's type.
     """
-    def parse(text: Column) -> Column:
-        return bind(parse_one_object(text, _TASK_DDL), lambda p: _or_fail(p, holds_nested_value(text, p, TASK_FIELDS)))
-    return bind(quote_bare_numbers(json_text(value)), parse)
-
+    return bind(quote_bare_numbers(json_text(value)), lambda text: _decoded(text, schema))
 
-def _tasks_list(tasks: Column) -> Column:
-    """The list of Tasks in a variant; an object or array in a string field of one fails the job."""
-    def nested(entry: Column) -> Column:
-        return reduce(or_, [F.coalesce(F.schema_of_variant(entry[f]).rlike("^(OBJECT|ARRAY)"), F.lit(False)) for f in TASK_FIELDS])
 
-    def check(found: Column) -> Column:
-        suspect = F.exists(found, lambda t: reduce(or_, [F.coalesce(F.substring(t[f], 1, 1).isin("{", "["), F.lit(False)) for f in TASK_FIELDS]))
-        fields = ",".join(f"{f}:variant" for f in TASK_FIELDS)
-        return _or_fail(found, F.when(F.coalesce(suspect, F.lit(False)),
-                                      F.exists(F.variant_get(tasks, "$", f"array<struct<{fields}>>"), nested)).otherwise(F.lit(False)))
-    return bind(F.variant_get(tasks, "$", f"array<struct<{_TASK_DDL}>>"), check)
+def decode_task(value: Column | str) -> Column:
+    """JSON Task value to ``struct<id, action, state, worker>``; null for a null Task."""
+    return decode_json(value, TASK)
 
 
 def decode_status(value: Column | str) -> Column:
     """JSON TaskStatus value to ``struct<id, action, state, tasks array<Task>>``.
 
     An absent ``tasks`` field gives an empty list, an explicit null gives null,
-    and a null status gives null. The list is parsed as a variant; the session
-    settings of :func:`streamfold.session.configure` keep the last of repeated keys inside it.
-    An object or array in a string field, of the status or of a task in the list, fails the job.
+    and a null status gives null.
     """
     def parse(text: Column) -> Column:
-        def shape(p: Column) -> Column:
-            tasks = F.when(p["tasks"].isNull(), F.array().cast(TASKS)).otherwise(_tasks_list(p["tasks"]))
-            status = F.struct(p["id"].alias("id"), p["action"].alias("action"), p["state"].alias("state"),
-                              tasks.alias("tasks"))
-            return (F.when(p.isNull(), F.lit(None).cast(STATUS))
-                    .otherwise(_or_fail(status, holds_nested_value(text, p, ("id", "action", "state")))))
-        return bind(parse_one_object(text, _STATUS_DDL), shape)
+        def shape(s: Column) -> Column:
+            # As a variant, an absent field is null and an explicit null isn't.
+            absent = F.from_json(text, "tasks variant", JSON_OPTIONS)["tasks"].isNull()
+            tasks = F.when(s["tasks"].isNotNull(), s["tasks"]).when(absent, F.array().cast(TASKS))
+            return F.when(s.isNotNull(), status_struct(s["id"], s["action"], s["state"], tasks))
+        return bind(_decoded(text, STATUS), shape)
     return bind(quote_bare_numbers(json_text(value)), parse)
 
 

@@ -134,20 +134,21 @@ def stray_replies(replies: DataFrame, requests: DataFrame) -> DataFrame:
     routed = (reqs.where(F.col("route").isNotNull())
               .select(F.col("correlation_id").alias("_cid"), F.col("route").alias("_topic")).distinct()
               .withColumn("_routed", F.lit(True)))
-    cand = reply_candidates(replies)
-    first = (cand.where(F.col("correlation_id").isNotNull())
-             .groupBy(F.col("topic").alias("_topic"), F.col("correlation_id").alias("_cid"))
+    columns = ("topic", "partition", "offset", "correlation_id")
+    every = reply_candidates(replies).select(*columns)
+    # Replies without an id, a large share, stay out of the joins, where they would all meet in one task.
+    no_id = every.where(F.col("correlation_id").isNull()).withColumn("reason", F.lit("no_id"))
+    cand = every.where(F.col("correlation_id").isNotNull())
+    first = (cand.groupBy(F.col("topic").alias("_topic"), F.col("correlation_id").alias("_cid"))
              .agg(F.min(F.struct("partition", "offset")).alias("_first")))
     j = (cand.join(known, cand["correlation_id"] == known["_cid"], "left").drop("_cid")
          .join(routed, (F.col("correlation_id") == routed["_cid"]) & (F.col("topic") == routed["_topic"]), "left")
          .drop("_cid", "_topic")
          .join(first, (F.col("correlation_id") == first["_cid"]) & (F.col("topic") == first["_topic"]), "left"))
-    reason = (F.when(F.col("correlation_id").isNull(), F.lit("no_id"))
-              .when(F.col("_known").isNull(), F.lit("unknown_id"))
+    reason = (F.when(F.col("_known").isNull(), F.lit("unknown_id"))
               .when(F.col("_routed").isNull(), F.lit("wrong_topic"))
               .when(F.struct("partition", "offset") != F.col("_first"), F.lit("not_first")))
-    return (j.select("topic", "partition", "offset", "correlation_id", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return j.select(*columns, reason.alias("reason")).where(F.col("reason").isNotNull()).unionByName(no_id)
 
 
 def rpc_latency(requests: DataFrame, replies: DataFrame) -> DataFrame:

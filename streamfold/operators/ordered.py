@@ -37,9 +37,11 @@ def in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None) ->
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: Sequence[Column],
-                  name: str = "count") -> DataFrame:
+                  name: str = "count", counted: DataFrame | None = None) -> DataFrame:
     """Add ``name`` = 1-based rank of each row among rows of its key in ``order``.
 
+    ``counted`` holds the keys' counts (``keys`` and ``name``) from before these rows, to go on from.
+
     ``buckets`` are expressions that are non-decreasing along ``order`` (for
     example the partition and ``offset div span``); the rank is the number of
     the key's rows in earlier buckets plus the rank within the bucket. Rows are
@@ -62,6 +64,10 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
         prefix = step if prefix is None else prefix.join(step, [*keys, *outer, here])
     prefix = prefix.select(*keys, *bnames, sum((F.col(f"_p{i}") for i in range(len(bnames))), F.lit(0))
                            .alias("_before"))
+    if counted is not None:
+        # The prefix has a row per key and bucket, so a hot key is no burden here.
+        prefix = prefix.join(counted.select(*keys, F.col(name).alias("_counted")), [*keys], "left").select(
+            *keys, *bnames, (F.col("_before") + F.coalesce("_counted", F.lit(0))).alias("_before"))
     within = Window.partitionBy(*keys, *bnames).orderBy(*order)
     ranked = with_b.repartition(*keys, *bnames).withColumn("_r", F.row_number().over(within))
     joined = ranked.join(prefix, [*keys, *bnames])

@@ -30,15 +30,16 @@ def count_words(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_changelog(tokens: DataFrame, span: int = DEFAULT_OFFSET_SPAN) -> DataFrame:
+def word_changelog(tokens: DataFrame, span: int = DEFAULT_OFFSET_SPAN, counted: DataFrame | None = None) -> DataFrame:
     """Per-token running count: each token with its word's count up to and including it.
 
     Order is (partition, offset, pos). Ranks come from offset buckets, so a
     word holding a large share of tokens is still spread over many tasks.
+    ``counted`` (``word``, ``count``) holds counts from earlier tokens to go on from.
     """
     return running_count(
         tokens, keys=["word"], order=["partition", "offset", "pos"],
-        buckets=[F.col("partition"), offset_bucket("offset", span)], name="count",
+        buckets=[F.col("partition"), offset_bucket("offset", span)], name="count", counted=counted,
     ).select("partition", "offset", "pos", "word", "count")
 
 

@@ -8,26 +8,26 @@ session selects it), not in memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamfold.functions.codec import decode_long, encode_long
-from streamfold.operators.words import tokenize
+from streamfold.operators.words import tokenize, word_changelog
+from streamfold.session import work_dir
 from streamfold.sources.topics import POSITION, read_topic_stream
 from streamfold.streaming.runner import batch_folder_sink, prepare, read_batches, run_available
 
+# Every so many micro-batches the whole table of word counts is stored; the others store what changed.
+TABLE_EVERY = 16
+_COUNTS = "word string, count long"
+_COUNT_TOPIC = "partition int, offset long, pos int, key binary, value binary"
+
 
 def stream_tokens(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Tokens of a streaming text topic, one row per token of each distinct record.
 
-    ``max_files`` bounds the files read per micro-batch, and so the rows any
-    one word brings to the stateful step at a time.
+    ``max_files`` bounds the files read per micro-batch.
     """
     prepare(spark)
     recs = read_topic_stream(spark, source, max_files).select(*POSITION, "value").dropDuplicates(POSITION)
@@ -54,49 +54,46 @@ def count_table(spark: SparkSession, changelog: str) -> DataFrame:
             .select(F.col("key").cast("string").alias("word"), decode_long("value").alias("count")))
 
 
-_CHANGELOG_OUT = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("pos", T.IntegerType()), T.StructField("word", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-_COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
-
-
-def _running_counts():
-    """Per-word state step: number each new token after the word's count so far.
-
-    All of a word's rows in the micro-batch are sorted by (partition, offset,
-    pos) before numbering; built as a closure so it ships with the job.
-    """
-    def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        seen = state.get[0] if state.exists else 0
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["partition", "offset", "pos"])
-        rows["count"] = range(seen + 1, seen + 1 + len(rows))
-        state.update((seen + len(rows),))
-        yield rows[["partition", "offset", "pos", "word", "count"]]
-    return step
+def _counts_before(spark: SparkSession, tables: str, batch_id: int) -> DataFrame:
+    """Every word's count before the micro-batch: its latest one since the last whole table."""
+    whole = max(0, batch_id - 1) // TABLE_EVERY * TABLE_EVERY
+    folders = [f"{tables}/batch={b}" for b in range(whole, batch_id)]
+    log = spark.read.schema(_COUNTS).parquet(*folders) if folders else spark.createDataFrame([], _COUNTS)
+    return log.groupBy("word").agg(F.max("count").alias("count"))
 
 
 def start_count_changelog(spark: SparkSession, source: str, checkpoint: str, count_topic: str,
                           max_files: int | None = None) -> StreamingQuery:
     """Per-token running counts as a stream: one count record per token, never per micro-batch.
 
-    The running count of each word is one long in checkpointed state. Each
-    micro-batch's rows are published to ``count_topic`` as count records
+    Each micro-batch's tokens are ranked over offset ranges, so that no task holds
+    all of a frequent word, and go on from the words' counts so far, which are
+    kept under ``checkpoint`` per batch id. The rows are published to ``count_topic`` as count records
     (UTF-8 word key, 8-byte count) with the token's position, one folder per
     batch id, so a retried batch replaces its own output.
     """
-    tokens = stream_tokens(spark, source, max_files)
-    log = tokens.groupBy("word").applyInPandasWithState(
-        _running_counts(), _CHANGELOG_OUT, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
-    sink = batch_folder_sink(count_topic, lambda b: b.select(
+    tables = f"{checkpoint}/word-counts"
+    publish = batch_folder_sink(count_topic, lambda b: b.select(
         "partition", "offset", "pos", F.col("word").cast("binary").alias("key"), encode_long("count").alias("value")))
-    return run_available(log.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        # Written once, because ranking reads the tokens twice and the stateful part must run once.
+        path = work_dir(spark, "tokens")
+        batch.write.parquet(path)
+        before = _counts_before(spark, tables, batch_id)
+        publish(word_changelog(spark.read.schema(batch.schema).parquet(path), counted=before), batch_id)
+        published = spark.read.schema(_COUNT_TOPIC).parquet(f"{count_topic}/batch={batch_id}")
+        counts = published.select(F.col("key").cast("string").alias("word"), decode_long("value").alias("count"))
+        if batch_id % TABLE_EVERY == 0:
+            counts = counts.unionByName(before)
+        counts.groupBy("word").agg(F.max("count").alias("count")).write.mode("overwrite").parquet(f"{tables}/batch={batch_id}")
+
+    return run_available(stream_tokens(spark, source, max_files).writeStream.outputMode("append").foreachBatch(count), checkpoint)
 
 
 def changelog_rows(spark: SparkSession, count_topic: str) -> DataFrame:
     """The per-token changelog read back from its count topic: word and running count per token."""
-    log = read_batches(spark, count_topic, "partition int, offset long, pos int, key binary, value binary")
+    log = read_batches(spark, count_topic, _COUNT_TOPIC)
     return log.select("partition", "offset", "pos", F.col("key").cast("string").alias("word"),
                       decode_long("value").alias("count"))
 
