@@ -96,6 +96,47 @@ def test_json_jobs(spark, folder, data):
                    for k, d in data["status"].items()}
 
 
+def _pairs(value):
+    """The fields of a JSON object in their order."""
+    return None if value is None else json.loads(value, object_pairs_hook=list)
+
+
+def test_encoded_and_watched_tasks(spark, folder, data):
+    tk = {(r["partition"], r["offset"]): (r["key"], decode(r["value"])) for r in data["tasks_topic"]}
+
+    def fields(d, **changed):
+        return None if d is None else [(k, v) for k, v in {**{k: d[k] for k in FIELDS}, **changed}.items() if v is not None]
+    got = {(r.partition, r.offset): _pairs(r.value) for r in records.json_encode(spark, folder).collect()}
+    assert got == {at: fields(d) for at, (_, d) in tk.items()}
+    got = {(r.partition, r.offset): (r.key, r.id, r.action, r.state, r.worker) for r in records.map_values(spark, folder).collect()}
+    assert got == {at: (k, None, None, None, None) if d is None else (k, d["id"], d["action"], "Changed", d["worker"])
+                   for at, (k, d) in tk.items()}
+    got = [tuple(r) for r in records.rewritten_task_feed(spark, folder).collect()]
+    assert got == [(*at, d and d["id"], d and "Changed") for at, (_, d) in sorted(tk.items())]
+    real = [d for _, d in tk.values() if d is not None]
+    ids = [d["id"] for d in real if d["id"] is not None]
+    assert tuple(records.tap(spark, folder).first()) == (len(tk), len(tk) - len(real), len(real) - len(ids), len(set(ids)))
+    seeds = records.seed_tasks(spark, folder).collect()
+    assert {(r.partition, r.offset): (r.action, r.state) for r in seeds} == {
+        at: (d["action"], "INITIAL") for at, (_, d) in tk.items() if d is not None}
+    assert len({r.id for r in seeds}) == len(seeds) == len(real)
+    assert all(_pairs(r.value) == [(k, v) for k, v in (("id", r.id), ("action", r.action), ("state", "INITIAL"), ("tasks", []))
+                                   if v is not None] for r in seeds)
+
+
+def test_written_topics_hold_the_records(spark, folder, data):
+    def rows(found, *columns):
+        return collections.Counter(repr([r[c] if c != "headers" else [(h["key"], h["value"]) for h in r[c]] for c in columns]) for r in found)
+    plain = ("key", "value", "headers")
+    assert rows(topics.topic_write(spark, folder).collect(), *plain) == rows(data["status_topic"], *plain)
+    routed = ("topic", "value", "headers")
+    assert rows(topics.topic_write_routed(spark, folder).collect(), *routed) == rows(data["replies_topic"], *routed)
+    got = {(r.partition, r.offset, r.worker): (r.reply_topic, _pairs(r.value)) for r in tasks.worker_service(spark, folder).collect()}
+    assert got == {(*at, w): ("task-status_return", [(k, v) for k, v in (("id", d["id"]), ("action", d["action"]), ("state", "OK"), ("worker", w))
+                                                     if v is not None])
+                   for at, d in data["status"].items() if d and d["state"] == "INITIAL" for w in ("1", "2")}
+
+
 def test_task_jobs(spark, folder, data):
     valid = [(r, d) for r, d in data["replies"] if d is not None and d["id"] is not None]
     per_id = collections.defaultdict(list)

@@ -78,6 +78,18 @@ def test_rewrite_rollup_and_materialize_streams(spark, scratch):
     assert spark.table("live_counts").count() == 2
 
 
+def test_workers_and_rollup_streams_equal_the_batch(spark, scratch):
+    values = ['{"id":"a","action":"X","state":"INITIAL"}', '{"id":"b","state":"PENDING"}', None,
+              '{"id":"c","state":"INITIAL","tasks":[]}', '{"id":"a","action":"X","state":"INITIAL"}', '{"state":"INITIAL"}']
+    rows = [env(v, topic="task-status", offset=i) for i, v in enumerate(values)]
+    for _ in _two_slices(spark, rows, f"{scratch}/src"):
+        J.start_workers(spark, f"{scratch}/src", f"{scratch}/workers", f"{scratch}/returns")
+        J.start_task_rollup(spark, f"{scratch}/returns", f"{scratch}/rollup", f"{scratch}/log")
+    got = {tuple(r) for r in J.task_statuses(spark, f"{scratch}/log").collect()}
+    batch = tasks.scatter_gather(topic_df(spark, rows)).select("id", "state", "replies")
+    assert got == {tuple(r) for r in batch.collect()} == {("a", "OK", 4), ("c", "OK", 2)}
+
+
 def test_correlate_stream_and_named_readers(spark, scratch):
     reqs = [env("m%d" % i, offset=i, headers=[("correlation_id", f"c{i}"), ("return_topic", f"rpc-replies-c{i}")])
             for i in range(4)]
@@ -141,7 +153,8 @@ def test_new_records_are_kept_however_late(spark, scratch):
     assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(9))
 
 
-def test_bounded_micro_batches_give_the_same_changelog(spark, scratch):
+def test_bounded_micro_batches_give_the_same_changelog(spark, scratch, monkeypatch):
+    monkeypatch.setattr(SW, "TABLE_EVERY", 2)
     rows = [env(t, partition=i % 2, offset=i) for i, t in enumerate(LINES * 4)]
     src = f"{scratch}/src"
     for i in range(0, len(rows), 4):

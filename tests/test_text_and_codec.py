@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamfold.functions import codec, text
 
@@ -102,3 +103,17 @@ def test_long_codec(spark):
     assert all(r.n == r.back for r in rows)
     odd = spark.createDataFrame([(bytes(4),), (bytes(9),)], "b binary").select(codec.decode_long("b")).collect()
     assert [r[0] for r in odd] == [None, None]
+
+
+def test_json_of_any_schema(spark):
+    kind = T.StructType.fromDDL("name string, size long, price double, tags array<string>, owner struct<id: string, age: int>, more map<string, int>")
+    values = ['{name: "a", "size": 12345678901, "price": 1.5, "tags": ["x", 2.50, "{y"], "owner": {"id": 7, "age": 8}, "more": {"k": 9}, "other": [1]}',
+              '{"name": null}', "null", "", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string").coalesce(1)
+    got = [r[0] for r in df.select(codec.decode_json("v", kind)).collect()]
+    assert got[0].asDict(recursive=True) == {"name": "a", "size": 12345678901, "price": 1.5, "tags": ["x", "2.50", "{y"],
+                                             "owner": {"id": "7", "age": 8}, "more": {"k": 9}}
+    assert tuple(got[1]) == (None,) * 6 and got[2:] == [None] * 3
+    for bad in ('{"size": "many"}', '{"tags": [{"x": 1}]}', '{"owner": {"id": [1]}}', '{"name": "a"} {}', '{"tags": "x"}'):
+        with pytest.raises(Exception):
+            spark.createDataFrame([(bad,)], "v string").select(codec.decode_json("v", kind)).collect()
