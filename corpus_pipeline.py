@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streamfold.llm.decontaminate import find_contamination, is_contaminated
 from streamfold.llm.language_id import UNKNOWN, fit_language_model, identify_languages
 from streamfold.llm.near_duplicates import near_duplicates
-from streamfold.llm.packing import pack, token_pieces
+from streamfold.llm.packing import pack_sequences, token_pieces
 from streamfold.llm.queries import tokenizer_file
 from streamfold.llm.secret_scan import redact_secrets
 from streamfold.llm.tables import written
@@ -46,12 +46,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The plan of the training sequences: every piece of a document with its place in a sequence of 2048 tokens.
-
-    The ids themselves stay out of the shuffle; a checksum tells a writer that it has encoded the same ones.
-    """
-    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """The training sequences of at most 2048 tokens, each with its token ids and the places of its documents' pieces."""
+    return pack_sequences(token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0))
 
 
 STAGES = [

@@ -25,6 +25,7 @@ class BestFit:
     Open bins stand in a bitset by free space. A piece goes to the open bin
     that it leaves with the least free space. When none has room and all
     ``open_bins`` are in use, the fullest closes and an empty one opens.
+    ``closed`` holds the bins that the last piece closed.
     """
 
     def __init__(self, capacity: int, open_bins: int = OPEN_BINS):
@@ -33,24 +34,28 @@ class BestFit:
         self.free_set = 0
         self.open = 0
         self.opened = 0
+        self.closed: list[int] = []
 
     def place(self, length: int) -> tuple[int, int]:
         """The bin and the offset in it where a piece of ``length`` goes."""
         if not 0 < length <= self.capacity:
             raise ValueError(f"a piece has {length} tokens; a bin holds 1 to {self.capacity}")
+        self.closed = []
         fitting = self.free_set >> length
         if fitting:
             free = length + (fitting & -fitting).bit_length() - 1
             chosen = self._take(free)
         else:
             if self.open == self.open_bins:
-                self._take((self.free_set & -self.free_set).bit_length() - 1)
+                self.closed.append(self._take((self.free_set & -self.free_set).bit_length() - 1))
             free, chosen = self.capacity, self.opened
             self.opened += 1
         if free > length:
             self.by_free[free - length].append(chosen)
             self.free_set |= 1 << (free - length)
             self.open += 1
+        else:
+            self.closed.append(chosen)
         return chosen, self.capacity - free
 
     def _take(self, free: int) -> int:
@@ -108,9 +113,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = OPEN_BINS,
     needs them. Sequences are filled from offset 0 without gaps. The rows are
     written once first, because their number sets the number of tasks.
     """
-    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rows = written(pieces.select(*columns), "pieces")
-    tasks = max(1, math.ceil(rows.count() / pieces_per_task))
+    rows = _dealt(pieces, pieces_per_task)
+    columns = rows.columns
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +125,51 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = OPEN_BINS,
                 [*(batch[c] for c in columns), pa.array([base + b for b, _ in placed], pa.int64()),
                  pa.array([o for _, o in placed], pa.int64())], [*columns, "sequence_id", "offset"])
 
-    order = F.xxhash64(*[F.col(f"`{c}`") for c in columns])
-    return (rows.repartition(tasks, order).sortWithinPartitions(order)
-            .mapInArrow(place, f"{fields}, sequence_id long, offset long"))
+    return rows.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+
+
+def pack_sequences(pieces: DataFrame, capacity: int = 2048, open_bins: int = OPEN_BINS,
+                   pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+    """The training sequences that :func:`pack` plans, built while packing, so that ids are moved only once.
+
+    ``pieces`` needs ``length`` and ``ids``. Per ``sequence_id``: ``length``, the joined
+    ``ids`` and ``pieces``, which lists the other columns of each piece by its ``offset``.
+    """
+    rows = _dealt(pieces, pieces_per_task)
+    columns = [c for c in rows.columns if c != "ids"]
+    fields = ", ".join(f"`{c}`: {rows.schema[c].dataType.simpleString()}" for c in columns)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins, base = BestFit(capacity, open_bins), TaskContext.get().partitionId() << 40
+        filling: dict[int, list[tuple[bytes, dict]]] = {}
+        kind = None
+
+        def built(done: list[tuple[int, list[tuple[bytes, dict]]]]) -> pa.RecordBatch:
+            return pa.record_batch(
+                [pa.array([base + b for b, _ in done], pa.int64()), pa.array([sum(p["length"] for _, p in parts) for _, parts in done], pa.int64()),
+                 pa.array([b"".join(ids for ids, _ in parts) for _, parts in done], pa.binary()),
+                 pa.array([[p for _, p in parts] for _, parts in done], kind)], ["sequence_id", "length", "ids", "pieces"])
+
+        for batch in batches:
+            kind = pa.list_(pa.struct([("offset", pa.int64()), *((c, batch.schema.field(c).type) for c in columns)]))
+            done = []
+            for ids, piece in zip(batch["ids"].to_pylist(), batch.select(columns).to_pylist()):
+                chosen, offset = bins.place(piece["length"])
+                filling.setdefault(chosen, []).append((ids, {"offset": offset, **piece}))
+                done += [(b, filling.pop(b)) for b in bins.closed]
+            yield built(done)
+        if filling:
+            yield built(list(filling.items()))
+
+    return rows.mapInArrow(build, f"sequence_id long, length long, ids binary, pieces array<struct<offset: long, {fields}>>")
+
+
+def _dealt(pieces: DataFrame, pieces_per_task: int) -> DataFrame:
+    """The pieces, written once and spread over the packing tasks in hash order."""
+    rows = written(pieces.drop("sequence_id", "offset"), "pieces")
+    tasks = max(1, math.ceil(rows.count() / pieces_per_task))
+    order = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+    return rows.repartition(tasks, order).sortWithinPartitions(order)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

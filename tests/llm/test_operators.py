@@ -15,7 +15,7 @@ from streamfold.llm.fingerprints import with_next
 from streamfold.llm.language_id import fit_language_model, identify_languages
 from streamfold.llm.lattice_lm import score_texts
 from streamfold.llm.near_duplicates import near_duplicates
-from streamfold.llm.packing import pack, sequences, token_pieces
+from streamfold.llm.packing import pack, pack_sequences, sequences, token_pieces
 from streamfold.llm.secret_scan import redact_secrets, scan_secrets
 from streamfold.llm.token_counts import token_counts
 from streamfold.llm.token_files import read_token_files, write_token_files
@@ -106,6 +106,14 @@ def test_token_counts_files_and_sequences(spark, docs, tokenizers, scratch):
     assert token_counts(docs.limit(0), path).isEmpty() and pack(token_pieces(docs.limit(0), path, 7)).isEmpty()
 
 
+def test_sequences_built_while_packing_equal_the_plan(docs, tokenizers):
+    pieces = token_pieces(docs, f"{tokenizers}/byte_bpe_50k.json", end_id=7, capacity=64)
+    built = pack_sequences(pieces, 64, open_bins=4, pieces_per_task=500).collect()
+    assert sorted((r.sequence_id, r.length, bytes(r.ids)) for r in built) == [
+        (s, n, bytes(ids)) for s, n, ids in rows(sequences(pack(pieces, 64, open_bins=4, pieces_per_task=500)))]
+    assert pack_sequences(pieces.limit(0)).isEmpty()
+
+
 def test_next_text(docs):
     texts = [t or "" for _, t in ROWS]
     assert rows(with_next(docs)) == [(i, t, n) for (i, _), t, n in zip(ROWS, texts, [texts[-1], *texts])]
