@@ -6,6 +6,8 @@ DataFrame. All but the last keep the columns of the documents table.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from streamfold.llm.tables import written
 
 # Below this probability a text is in no language that the model knows.
 MIN_LANGUAGE_SCORE = 0.35
+# Documents whose word shingles are alike to this degree or more count as duplicates.
+DUPLICATE_SIMILARITY = Fraction(4, 5)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -29,7 +33,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near-duplicates; rows without an id stay."""
-    dropped = written(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "duplicates")
+    dropped = written(near_duplicates(docs, DUPLICATE_SIMILARITY).where("not kept").select("doc_id").distinct(), "duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
