@@ -94,7 +94,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's pieces with their places in training sequences of 2048 tokens."""
     pieces = token_pieces(_documents(spark, tables), tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pack(pieces).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:

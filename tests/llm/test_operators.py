@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import brute_force
+from streamfold.llm import queries
 from streamfold.llm.components import connected_components
 from streamfold.llm.decontaminate import build_index, find_contamination, find_near, passages
 from streamfold.llm.fingerprints import with_next
@@ -114,6 +116,15 @@ def test_sequences_built_while_packing_equal_the_plan(docs, tokenizers):
     assert pack_sequences(pieces.limit(0)).isEmpty()
 
 
+def test_packed_documents_carry_their_ids(spark, tokenizers, scratch, docs, monkeypatch):
+    plans = []
+    monkeypatch.setattr(queries, "pack", lambda pieces: plans.append(pack(pieces)) or plans[-1])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = queries.packed_documents(spark, scratch).collect()
+    whole = {r.sequence_id: bytes(r.ids) for r in sequences(plans[0]).collect()}
+    assert [r.ids_crc32 for r in found] == [zlib.crc32(whole[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)]) for r in found]
+
+
 def test_next_text(docs):
     texts = [t or "" for _, t in ROWS]
     assert rows(with_next(docs)) == [(i, t, n) for (i, _), t, n in zip(ROWS, texts, [texts[-1], *texts])]
