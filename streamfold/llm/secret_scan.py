@@ -31,15 +31,20 @@ WINDOW = 20
 
 
 class CharacterClass(NamedTuple):
-    """Strings of these characters only count as random from ``bits`` of entropy per character on."""
+    """Strings of these characters only count as random from ``bits`` of entropy per character on.
+
+    Capitals and small letters must each make up a share of ``each_case`` at least.
+    """
 
     pattern: re.Pattern[str]
     bits: float
+    each_case: float = 0.0
 
 
-# From narrow to wide; the first that a whole candidate fits applies.
+# From narrow to wide; the first that a whole candidate fits applies. Digits alone never
+# count, as account numbers look as random as keys. Names of joined words have few capitals.
 CLASSES = (CharacterClass(re.compile(r"[0-9]+"), math.inf),
-           CharacterClass(re.compile(r"[A-Za-z/_=+-]+"), math.inf),
+           CharacterClass(re.compile(r"[A-Za-z/_=+-]+"), 3.6, 0.3),
            CharacterClass(re.compile(r"[0-9a-fA-F]+"), 3.0),
            CharacterClass(re.compile(r"[A-Za-z0-9]+"), 3.6),
            CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8))
@@ -71,6 +76,10 @@ def random_runs(text: str, bits: float, window: int = WINDOW) -> list[tuple[int,
     return runs
 
 
+def _mixes_case(text: str, share: float) -> bool:
+    return min(sum(map(str.isupper, text)), sum(map(str.islower, text))) >= share * len(text)
+
+
 def find_secrets(text: str, allowed: re.Pattern[str]) -> list[tuple[int, int, str]]:
     """(start, end, kind) of each secret, by start and then kind as in ``KINDS``; code points, end exclusive."""
     spans = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
@@ -78,9 +87,9 @@ def find_secrets(text: str, allowed: re.Pattern[str]) -> list[tuple[int, int, st
     spans += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
     known = list(spans)
     for m in _CANDIDATE.finditer(text):
-        bits = next(c.bits for c in CLASSES if c.pattern.fullmatch(m[0]))
-        if bits < math.inf and not allowed.fullmatch(m[0]):
-            runs = ((m.start() + a, m.start() + b) for a, b in random_runs(m[0], bits))
+        kind = next(c for c in CLASSES if c.pattern.fullmatch(m[0]))
+        if kind.bits < math.inf and not allowed.fullmatch(m[0]):
+            runs = ((m.start() + a, m.start() + b) for a, b in random_runs(m[0], kind.bits) if _mixes_case(m[0][a:b], kind.each_case))
             spans += [(a, b, "entropy") for a, b in runs if not any(s <= a and b <= e for s, e, _ in known)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
