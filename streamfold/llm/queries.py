@@ -25,7 +25,7 @@ from streamfold.session import work_dir
 URL_RULES = (Rule("org/", "allow"), Rule("example.org/es/", "block"), Rule("example.org/en/1", "block"),
              Rule("com/fr/", "allow"), Rule("com/de/", "block"))
 # Globs of hosts that no rule decides on but whose names give them away.
-SPAM_HOSTS = ("*spam*/**", "*pills*/**", "*casino*/**")
+SPAM_HOSTS = ("*spam**", "*pills**", "*casino**")
 
 
 def tokenizer_file(name: str) -> str:

@@ -157,3 +157,9 @@ def test_urls(spark):
         (0, "a.example.org", "/es/1", "example.org/es/", "block"), (1, "example.org", "/en/12", "org/", "allow"),
         (2, "evil.net", "/x.org/", None, "allow"), (3, "", "", None, "allow"), (4, "", "", None, "allow"),
         (5, "org", "", None, "allow"), (6, "org", "/", "org/", "allow"), (7, "best-pills.net", "/", None, "block")]
+
+
+def test_spam_hosts_are_blocked_without_a_path(spark):
+    urls = ["http://casino.example", "http://my-casino.example?x=1", "http://casino.example/", "http://news.example/casino"]
+    found = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), queries.URL_RULES, queries.SPAM_HOSTS)
+    assert [r[-1] for r in rows(found)] == ["block", "block", "block", "allow"]
