@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfold.llm.centroids import cluster_vectors
 from streamfold.llm.decontaminate import find_contamination, is_contaminated
 from streamfold.llm.fingerprints import compare_edits
 from streamfold.llm.language_id import fit_language_model, identify_languages
@@ -20,6 +21,7 @@ from streamfold.llm.secret_scan import KINDS, scan_secrets
 from streamfold.llm.token_counts import token_counts
 from streamfold.llm.token_files import read_token_files, write_token_files
 from streamfold.llm.url_filter import Rule, filter_urls
+from streamfold.llm.warc import page_of, read_archives, write_archives
 from streamfold.session import work_dir
 
 URL_RULES = (Rule("org/", "allow"), Rule("example.org/es/", "block"), Rule("example.org/en/1", "block"),
@@ -108,3 +110,19 @@ def document_contamination(spark: SparkSession, tables: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of near-duplicates, and whether it is the one to keep."""
     return near_duplicates(_documents(spark, tables))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as read back from web archives that hold each shared payload once."""
+    path = work_dir(spark, "archives")
+    write_archives(spark.read.parquet(f"{tables}/pages.parquet"), path)
+    return read_archives(spark, path).select(
+        page_of(F.col("record_id")).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_of(F.col("refers_to")).cast("long").alias("refers_to"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's cluster and distance, with the clusters' inertias and a digest of their centroids."""
+    found = cluster_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
