@@ -20,10 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamfold.llm.tables import text_slices, written
+from streamfold.llm.tables import short_batches, text_slices, written
 
 # Text bytes that share one word list.
 CHUNK_BYTES = 32 << 20
+# Words of a list that are handed over at a time.
+WORD_ROWS = 50_000
 SPACE = "▁"
 
 
@@ -37,6 +39,7 @@ class PieceLattice:
     def __init__(self, pieces: dict[str, float]):
         self.pieces = pieces
         self.known: dict[str, float | None] = {}
+        self.longest = max(map(len, pieces), default=1)
         for piece, score in pieces.items():
             for n in range(1, len(piece)):
                 self.known.setdefault(piece[:n], None)
@@ -45,12 +48,13 @@ class PieceLattice:
     def score(self, word: str) -> float:
         """Log10 of the sum over all segmentations of the products of their pieces' probabilities."""
         text = SPACE + word
-        arriving: list[list[float]] = [[] for _ in range(len(text) + 1)]
+        # Paths end at most one piece ahead, so a long word needs no more places than its longest piece has.
+        known, size, here, n = self.known, len(text), 0.0, min(len(text), self.longest) + 1
+        arriving: list[list[float]] = [[] for _ in range(n)]
         arriving[0].append(0.0)
-        known, size, here = self.known, len(text), 0.0
         for i in range(size + 1):
-            paths = arriving[i]
-            arriving[i] = []
+            paths = arriving[i % n]
+            arriving[i % n] = []
             if len(paths) == 1:
                 here = paths[0]
             else:
@@ -59,44 +63,56 @@ class PieceLattice:
             if i == size:
                 break
             if known.get(text[i]) is None:
-                arriving[i + 1].append(here + sum(self.pieces[f"<0x{b:02X}>"] for b in text[i].encode()))
+                arriving[(i + 1) % n].append(here + sum(self.pieces[f"<0x{b:02X}>"] for b in text[i].encode()))
             for j in range(i + 1, size + 1):
                 part = text[i:j]
                 if part not in known:
                     break
                 score = known[part]
                 if score is not None:
-                    arriving[j].append(here + score)
+                    arriving[j % n].append(here + score)
         return here
 
 
 def _coded(docs: DataFrame, id_column: str, text_column: str, held_out: Column) -> tuple[DataFrame, DataFrame]:
     """Texts as word numbers (``chunk``, ``id``, ``held_out``, ``codes``) and the chunks' word lists
     (``chunk``, ``code``, ``word``, ``trained``: its count in training texts)."""
+    names = ["kind", "chunk", "id", "held_out", "codes", "code", "word", "trained"]
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
-        for part in text_slices(batches, limit=CHUNK_BYTES):
+        chunk, size, nothing = TaskContext.get().partitionId() << 32, 0, pa.nulls
+        places: dict[bytes, int] = {}
+        counts, kind = np.zeros(0, np.int64), pa.null()
+
+        def word_list() -> Iterator[pa.RecordBatch]:
+            words = pa.array(list(places), pa.binary()).cast(pa.string())
+            for at in range(0, len(words), WORD_ROWS):
+                part = words.slice(at, WORD_ROWS)
+                n = len(part)
+                yield pa.record_batch(
+                    [pa.array(["word"] * n, pa.string()), pa.array([chunk] * n, pa.int64()), nothing(n, kind), nothing(n, pa.bool_()), nothing(n, pa.binary()),
+                     pa.array(np.arange(at, at + n, dtype=np.int32)), part, pa.array(counts[at:at + n])], names)
+
+        for part in text_slices(batches):
             words = [(t or "").encode().lower().split() for t in part["text"].to_pylist()]
             sizes = [len(w) for w in words]
-            flat = np.array([w for text in words for w in text], dtype=object)
-            codes, distinct = pd.factorize(flat)
+            found, distinct = pd.factorize(np.array([w for text in words for w in text], dtype=object))
+            place = np.fromiter((places.setdefault(w, len(places)) for w in distinct), np.int64, len(distinct))
             trained = np.repeat(~np.array(part["held_out"].to_pylist(), bool), sizes)
-            counts = np.bincount(codes[trained], minlength=len(distinct))
-            ends = np.cumsum(sizes)
-            codes = codes.astype("<u4")
-            nothing, rows, many = pa.nulls, part.num_rows, len(distinct)
-            names = ["kind", "chunk", "id", "held_out", "codes", "code", "word", "trained"]
+            counts = np.concatenate([counts, np.zeros(len(places) - len(counts), np.int64)])
+            counts[place] += np.bincount(found[trained], minlength=len(distinct))
+            codes, ends, rows, kind = place[found].astype("<u4"), np.cumsum(sizes), part.num_rows, part["id"].type
             yield pa.record_batch(
                 [pa.array(["text"] * rows, pa.string()), pa.array([chunk] * rows, pa.int64()), part["id"], part["held_out"],
                  pa.array([codes[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary()),
                  nothing(rows, pa.int32()), nothing(rows, pa.string()), nothing(rows, pa.int64())], names)
-            yield pa.record_batch(
-                [pa.array(["word"] * many, pa.string()), pa.array([chunk] * many, pa.int64()), nothing(many, part["id"].type),
-                 nothing(many, pa.bool_()), nothing(many, pa.binary()), pa.array(np.arange(many, dtype=np.int32)),
-                 pa.array(distinct.tolist(), pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], names)
-            chunk += 1
+            size += part["text"].nbytes
+            if size >= CHUNK_BYTES:
+                yield from word_list()
+                places, counts, chunk, size = {}, counts[:0], chunk + 1, 0
+        yield from word_list()
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    rows = short_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = rows.schema["id"].dataType.simpleString()
     coded = written(rows.mapInArrow(code, f"kind string, chunk long, id {kind}, held_out boolean, codes binary, code int, word string, trained long"), "coded-texts")
     return (coded.where("kind = 'text'").select("chunk", "id", "held_out", "codes"),

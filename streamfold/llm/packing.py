@@ -168,7 +168,7 @@ def _dealt(pieces: DataFrame, pieces_per_task: int) -> DataFrame:
     """The pieces, written once and spread over the packing tasks in hash order."""
     rows = written(pieces.drop("sequence_id", "offset"), "pieces")
     tasks = max(1, math.ceil(rows.count() / pieces_per_task))
-    order = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+    order = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns if c != "ids"])
     return rows.repartition(tasks, order).sortWithinPartitions(order)
 
 

@@ -24,7 +24,7 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſ"
 _WORD = re.compile(f"[{_LETTERS}]+")
 _RUNS = re.compile(rf"[{_LETTERS}]+|[0-9]+|[!-&(-/:;=?@\[-`{{}}~]+|\n(?!\n)")
 
-# Pieces a worker keeps (about 100 MB); beyond it, the table starts afresh.
+# Pieces a worker keeps (about 100 MB): half of them in use, the others from before.
 MAX_PIECES = 500_000
 # UTF-8 bytes of pieces that go to the tokenizer in one text.
 ENCODE_BYTES = 1 << 15
@@ -59,6 +59,7 @@ class PieceEncoder:
         self.max_pieces = max_pieces
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.form, self.letters = (False, ""), {}
         self._probe()
 
@@ -73,13 +74,19 @@ class PieceEncoder:
 
     def _known(self, texts: list[str]) -> list[list[str]]:
         """The texts' parts, all of them in the tables."""
-        if len(self.first) + len(self.later) > self.max_pieces:
-            self.first, self.later = {}, {}
         parts = [split_safely(t) for t in texts]
-        later = set(chain.from_iterable(parts)).difference(self.later)
+        later = set(chain.from_iterable(parts))
+        if len(self.first) + len(self.later) > self.max_pieces // 2:
+            # Rare pieces go when they haven't been seen for a while; the others come back from the older table.
+            self.first, self.later, self.older = {}, {}, self.later
+        later.difference_update(self.later)
+        if self.older:
+            known = later.intersection(self.older)
+            self.later.update(zip(known, map(self.older.__getitem__, known)))
+            later -= known
         first = {p[0] for p in parts}
-        # Most pieces are made of few runs, which take a fraction of the time and recur in other pieces.
-        runs = {p: found for p in later if "".join(found := _RUNS.findall(p)) == p and found} if self.letters else {}
+        # Most other pieces are made of few runs, which take a fraction of the time and recur in other pieces.
+        runs = {p: found for p in later if not p.isalpha() and "".join(found := _RUNS.findall(p)) == p and found} if self.letters else {}
         first.update(chain.from_iterable(r[1:] for r in runs.values()))
         self._learn(self.first, first.difference(self.first), "")
         self._learn(self.later, later.difference(runs).union(r[0] for r in runs.values()).difference(self.later), " ")
@@ -89,7 +96,7 @@ class PieceEncoder:
     def _learn(self, table: dict[str, bytes], pieces: set[str], before: str) -> None:
         """Encode the pieces, each after ``before``; words go to the tokenizer's model alone."""
         if self.letters:
-            words = [p for p in pieces if p.isalpha() and _WORD.fullmatch(p)]
+            words = [p for p in pieces if p.isalpha() and (p.isascii() or _WORD.fullmatch(p))]
             pieces = pieces.difference(words)
             table.update(zip(words, self._words(words, before)))
         for batch in by_bytes(pieces, ENCODE_BYTES):
@@ -101,7 +108,8 @@ class PieceEncoder:
     def _words(self, words: list[str], before: str) -> list[bytes]:
         tokenize, (lower, mark), letters = self.tokenizer.model.tokenize, self.form, self.letters
         start = mark if before else ""
-        return [_packed([t.id for t in tokenize(start + (w.lower() if lower else w).translate(letters))]) for w in words]
+        spelled = [w if w.isascii() else w.translate(letters) for w in (map(str.lower, words) if lower else words)]
+        return [_packed([t.id for t in tokenize(start + w)]) for w in spelled]
 
     def _probe(self) -> None:
         """Find out what the tokenizer's model gets for a word: in lower case or not, with a mark for the space or not.
