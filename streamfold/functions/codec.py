@@ -99,11 +99,14 @@ def _one_object(text: Column, schema: T.StructType) -> Column:
 
     A parser stops at the end of the first object. The text is therefore parsed as
     the first field of an outer object whose second field comes after it: unless
-    the parser gets there, the text holds something else and the job fails.
+    the parser gets there, the text holds something else and the job fails. Further
+    fields after the object would pass there, but not as elements of an array, so texts that may have some are parsed as one too.
     """
     outer = T.StructType([T.StructField("value", schema), T.StructField(_END, T.BooleanType())])
     parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":true}}')), outer, JSON_OPTIONS)
-    return bind(parsed, lambda o: F.when(text.isNull() | F.coalesce(o[_END], F.lit(False)), o["value"])
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",true]")), T.ArrayType(T.StringType()), JSON_OPTIONS)
+    alone = F.when(text.rlike(r"\}\s*,"), F.size(elements) == 2).otherwise(F.lit(True))
+    return bind(parsed, lambda o: F.when(text.isNull() | (F.coalesce(o[_END], F.lit(False)) & alone), o["value"])
                 .otherwise(F.raise_error(F.lit(_MALFORMED))))
 
 

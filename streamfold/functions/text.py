@@ -56,6 +56,12 @@ def word_tokens(text: Column | str) -> Column:
     )
 
 
+def utc_day(timestamp: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(_col(timestamp)) / F.lit(86_400_000_000))
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def upper_worker(value: Column | str, skip_prefix: str = "error:") -> Column:
     """The sample worker function: the value text upper-cased, null for null or a skipped prefix.
 

@@ -151,8 +151,8 @@ def stray_replies(replies: DataFrame, requests: DataFrame) -> DataFrame:
     return j.select(*columns, reason.alias("reason")).where(F.col("reason").isNotNull()).unionByName(no_id)
 
 
-def rpc_latency(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per correlated, routed request: microseconds from the request to its first matching reply.
+def answered_calls(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per correlated, routed request: its ``timestamp`` and ``answered_at``, that of its first matching reply.
 
     Null when no reply answers it. Requests and replies carry ``timestamp``.
     """
@@ -164,5 +164,11 @@ def rpc_latency(requests: DataFrame, replies: DataFrame) -> DataFrame:
              .agg(F.min_by("timestamp", F.struct("partition", "offset")).alias("_replied")))
     cond = (reqs["route"] == first["_topic"]) & (reqs["correlation_id"] == first["_cid"])
     return reqs.join(first, cond, "left").select(
+        "partition", "offset", "correlation_id", "route", "timestamp", F.col("_replied").alias("answered_at"))
+
+
+def rpc_latency(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per correlated, routed request: microseconds from the request to its first matching reply, null without one."""
+    return answered_calls(requests, replies).select(
         "partition", "offset", "correlation_id", "route",
-        (F.unix_micros("_replied") - F.unix_micros("timestamp")).alias("latency_us"))
+        (F.unix_micros("answered_at") - F.unix_micros("timestamp")).alias("latency_us"))

@@ -94,6 +94,24 @@ def prior_max(df: DataFrame, keys: Sequence[str], order: str, value: str, bucket
     return joined.withColumn(name, best).drop("_before", "_b", "_local")
 
 
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str = "previous",
+                   ranges: int | None = None) -> DataFrame:
+    """Add ``name`` = ``value`` of the row before in the key's ``order``; null for its first row.
+
+    Rows are compared within ranges of about equal size (see ``in_ranges``), so a hot
+    key is spread over several tasks. Only the first key of a range can go on from the
+    range before, so what is carried over is at most one row per range.
+    """
+    dealt = in_ranges(df, [*keys, *order], ranges)
+    within = Window.partitionBy("range", *keys).orderBy(*order)
+    last = dealt.groupBy("range", *keys).agg(F.max_by(F.struct(value), F.struct(*order)).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("range")
+    carried = last.select("range", *keys, F.lag("_last").over(earlier).alias("_carried")).where("_carried is not null")
+    rows = dealt.withColumn("_before", F.lag(F.struct(value)).over(within))
+    return rows.join(F.broadcast(carried), ["range", *keys], "left").withColumn(
+        name, F.coalesce("_before", "_carried")[value]).drop("_before", "_carried", "range")
+
+
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of ``df``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.functions.codec import decode_long
+from streamfold.operators.ordered import previous_value
 from streamfold.sources.topics import key_text
 
 
@@ -68,3 +69,16 @@ def upsert_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
     n = new.select(F.col("word"), F.col("count").alias("_n"))
     return (s.join(n, "word", "full_outer")
             .select("word", (F.coalesce("_s", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("count")))
+
+
+def audit_counts(records: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Records of a count changelog that don't raise their key's count by one, with the count that was ``due``.
+
+    A key starts at 1, and again after a null value, which deletes it. The check goes on from the
+    count found. Null keys are skipped, as are values that are neither null nor 8 bytes long.
+    """
+    updates = records.where(F.col("key").isNotNull() & (F.col("value").isNull() | (F.length("value") == 8))).select(
+        "partition", "offset", "key", decode_long("value").alias("count"))
+    seen = previous_value(updates, ["key"], ["partition", "offset"], "count", ranges=ranges)
+    return (seen.withColumn("due", F.coalesce(F.col("previous") + 1, F.lit(1)).cast("long")).where("count != due")
+            .select("partition", "offset", key_text("key").alias("word"), "count", "due"))

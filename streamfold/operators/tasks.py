@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamfold.functions.codec import encode_json, status_struct, task_struct
+from streamfold.functions.codec import decode_status, encode_json, status_struct, task_struct
 from streamfold.operators.ordered import in_ranges, running_count
 from streamfold.operators.records import INITIAL, decoded_statuses, decoded_tasks
+from streamfold.operators.tables import latest_by_key
+from streamfold.sources.topics import key_text
 
 OK = "OK"
 PENDING = "PENDING"
@@ -137,6 +139,21 @@ def replies_per_id(reply_records: DataFrame) -> DataFrame:
     return reply_rows(reply_records).groupBy("id").agg(F.count(F.lit(1)).alias("replies"))
 
 
+def audit_statuses(status_records: DataFrame, reply_records: DataFrame, quorum: int = QUORUM) -> DataFrame:
+    """Tasks (keys of the status topic) whose last state isn't what their replies call for.
+
+    ``expected`` is OK from ``quorum`` replies on, PENDING before that, and INITIAL without any. Deleted tasks are left out, as are
+    replies to ids that are no tasks. Keys are compared as bytes and replies by the decoded id.
+    """
+    last = latest_by_key(status_records).select("key", decode_status("value")["state"].alias("published"))
+    replies = replies_per_id(reply_records).select(F.col("id").cast("binary").alias("key"), "replies")
+    count = F.coalesce("replies", F.lit(0))
+    return (last.join(replies, "key", "left")
+            .select(key_text("key").alias("id"), "published",
+                    F.when(count == 0, F.lit(INITIAL)).otherwise(quorum_state(count, quorum)).alias("expected"), count.cast("long").alias("replies"))
+            .where(~F.col("published").eqNullSafe(F.col("expected"))))
+
+
 def fold_by_key(df: DataFrame, key: str, order: Sequence[str], value: Column,
                 zero: Column, step: Callable[[Column, Column], Column],
                 finish: Callable[[Column], Column] | None = None,

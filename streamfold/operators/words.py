@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,3 +112,23 @@ def heavy_hitters(tokens: DataFrame, share: float = 0.001, error: float = 0.0001
     return (attach_scalar(words, total)
             .where(F.col("n") >= (F.lit(share) - F.lit(error) / 2) * F.col("_total"))
             .select("word", F.col("n").cast("double").alias("est_count")))
+
+
+def trending(tokens: DataFrame, k: int = 20) -> DataFrame:
+    """Per ``day``, the ``k`` words whose share of all tokens rose most clearly since the day before.
+
+    ``tokens`` has ``day`` and ``word``. The score is the log-likelihood ratio of the word's counts on the two days
+    against one common share; words whose share didn't rise are left out, as are days whose day before has no tokens.
+    Ties go by word in UTF-8 byte order. Each task keeps its own best ``k`` words of a day before they meet.
+    """
+    counts = tokens.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
+    totals = counts.groupBy("day").agg(F.sum("count").alias("all"))
+    before = counts.select(F.date_add("day", 1).alias("day"), "word", F.col("count").alias("count_before"))
+    days = totals.join(totals.select(F.date_add("day", 1).alias("day"), F.col("all").alias("all_before")), "day")
+    a, b, all_a, all_b = (F.col(c).cast("double") for c in ("count", "count_before", "all", "all_before"))
+    share = (a + b) / (all_a + all_b)
+    score = 2 * (a * F.ln(a / (all_a * share)) + F.when(b > 0, b * F.ln(b / (all_b * share))).otherwise(0.0))
+    risen = counts.join(before, ["day", "word"], "left").na.fill(0, ["count_before"]).join(days, "day").where(a / all_a > b / all_b)
+    best = Window.partitionBy("day").orderBy(F.col("score").desc(), "word")
+    return (risen.withColumn("score", score).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("day", "rank", "word", "count", "score"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamfold.functions.headers import CORRELATION_ID, REPLY_TOPIC_PREFIX
 from streamfold.functions.text import upper_worker, utf8_text
 from streamfold.operators import messaging as M
+from streamfold.operators.intervals import open_per_hour
 from streamfold.session import work_dir
 from streamfold.sources.topics import as_envelope, publish, read_topic_table, records
 
@@ -211,9 +212,20 @@ def header_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory(request_records(spark, tables_dir))
 
 
+def timed_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Requests and replies with their times and headers."""
+    return (records(read_topic_table(spark, tables_dir, REQUESTS), "value", "headers", "timestamp"),
+            records(read_topic_table(spark, tables_dir, REPLIES), "headers", "timestamp"))
+
 
 def rpc_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per correlated request: microseconds until its first matching reply, null when unanswered."""
-    reqs = records(read_topic_table(spark, tables_dir, REQUESTS), "value", "headers", "timestamp")
-    reps = records(read_topic_table(spark, tables_dir, REPLIES), "headers", "timestamp")
-    return M.rpc_latency(reqs, reps)
+    return M.rpc_latency(*timed_records(spark, tables_dir))
+
+
+def calls_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour: how many synchronous calls were sent, and how many callers waited at most and at its end."""
+    path = work_dir(spark, "calls")
+    M.answered_calls(*timed_records(spark, tables_dir)).select("timestamp", "answered_at").write.parquet(path)
+    hours = open_per_hour(spark.read.parquet(path), "timestamp", "answered_at")
+    return hours.select("hour", F.col("started").alias("sent"), "peak", "open_at_end")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from streamfold.functions.codec import decode_task, encode_json
+from streamfold.functions.codec import TASK, decode_json, decode_task, encode_json
 from streamfold.operators import records as R
 from streamfold.session import work_dir
 from streamfold.sources.topics import as_envelope, publish, read_topic_table, records
@@ -13,6 +14,9 @@ from streamfold.sources.topics import as_envelope, publish, read_topic_table, re
 TASKS = "tasks_topic"
 REWRITTEN_TOPIC = "tasks-out"
 STATUS_TOPIC = "task-status"
+# A Task as one of its writers sends it: with a number and a note of where it came from.
+NOTED_TASK = T.StructType([*TASK, T.StructField("extra", T.LongType()), T.StructField("meta", T.StructType(
+    [T.StructField("src", T.StringType()), T.StructField("n", T.ArrayType(T.LongType()))]))])
 
 
 def task_records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -93,3 +97,11 @@ def seed_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = spark.read.parquet(f"{out}/seeds")
     publish(as_envelope(stored, STATUS_TOPIC, key=F.col("id"), value=F.col("value")), f"{out}/{STATUS_TOPIC}")
     return stored.select("partition", "offset", "id", "action", "state", "value")
+
+
+def json_custom_type(spark: SparkSession, tables_dir: str, record_type: T.StructType = NOTED_TASK) -> DataFrame:
+    """Every value decoded into the columns of ``record_type``, and encoded back as compact JSON."""
+    recs = records(read_topic_table(spark, tables_dir, TASKS), "value")
+    decoded = recs.select("partition", "offset", decode_json("value", record_type).alias("record"))
+    return decoded.select("partition", "offset", *(F.col("record")[f].alias(f) for f in record_type.names),
+                          encode_json(F.col("record")).alias("value"))

@@ -473,3 +473,8 @@ def reply_latency_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = [F.col(src)[i].alias(f"{name}_p{int(q * 100)}") for src, name in (("_f", "first_reply"), ("_q", "quorum"))
             for i, q in enumerate(qs)]
     return agg.select("action", "tasks", *cols)
+
+
+def task_status_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks whose last published state isn't the one their replies call for."""
+    return T.audit_statuses(status_records(spark, tables_dir), reply_records(spark, tables_dir))

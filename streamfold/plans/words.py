@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.functions.codec import decode_long, encode_long
+from streamfold.functions.text import utc_day, utf8_text, word_tokens
 from streamfold.operators import words as W
 from streamfold.operators.tables import count_by_key as _count_by_key
 from streamfold.operators import tables as TB
@@ -202,3 +203,14 @@ def word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "word_count_upsert")
     merged.write.parquet(f"{out}/version=1")
     return spark.read.parquet(f"{out}/version=1")
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the 20 words of the text topic whose share of all words rose most clearly since the day before."""
+    lines = records(read_topic_table(spark, tables_dir, LINES), "value", "timestamp")
+    return W.trending(lines.select(utc_day("timestamp").alias("day"), F.explode(word_tokens(utf8_text("value"))).alias("word")))
+
+
+def count_changelog_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the count changelog whose count isn't the one before it plus one: lost, repeated or swapped updates."""
+    return TB.audit_counts(records(read_topic_table(spark, tables_dir, COUNTS), "key", "value"))

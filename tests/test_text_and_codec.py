@@ -54,7 +54,8 @@ def test_decode_task_cases(spark):
 # malformed JSON values, made up for the test
 @pytest.mark.parametrize("bad", ["{bad", '[{"id":"a"}]', '"text"', '{"id":{"a":1}}', '{"worker":[1]}',
                                  '{"id":"a"} trailing', '{"id":"a"}{"id":"b"}', '{"id":"a"} junk }', '{"id":"a"},{"id":"b"}',
-                                 '{"id":"a"}} x}', '{"id":"a"}] x}'])
+                                 '{"id":"a"}} x}', '{"id":"a"}] x}',
+                                 '{"id":"a"},"b":1', '{"id":"a"},"value":{"id":"b"}', '{"id":"a"} , b:1'])
 def test_malformed_task_fails_the_job(spark, bad):
     df = spark.createDataFrame([(bad,)], "v string")
     with pytest.raises(Exception):
