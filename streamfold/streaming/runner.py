@@ -42,6 +42,27 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def run_live(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start ``writer`` from ``checkpoint`` and leave it running: new input is processed as it arrives."""
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+def open_log(spark: SparkSession, path: str, schema: str) -> None:
+    """Make sure that a changelog of :func:`batch_folder_sink` can be read before its first micro-batch."""
+    if not exists(spark, path):
+        spark.createDataFrame([], schema).write.parquet(f"{path}/batch=-1")
+
+
+def live_view(spark: SparkSession, name: str, sql: str, **logs: str) -> DataFrame:
+    """Register ``sql`` as the temporary view ``name`` that follows its changelogs, and return it as of now.
+
+    In ``sql``, ``{log}`` stands for the changelog folder ``log``. Spark keeps such a view as text, so each query of
+    the view lists the folders again and sees every micro-batch finished by then.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS " + sql.format(**{k: f"parquet.`{p}`" for k, p in logs.items()}))
+    return spark.table(name)
+
+
 def batch_folder_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each micro-batch to ``<path>/batch=<id>``.
 

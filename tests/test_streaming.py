@@ -166,3 +166,65 @@ def test_bounded_micro_batches_give_the_same_changelog(spark, scratch, monkeypat
         per_word.setdefault(r.word, []).append(r["count"])
     totals = {r.word: r["count"] for r in words.count_words(words.tokenize(records(topic_df(spark, rows), "value"))).collect()}
     assert {w: sorted(c) for w, c in per_word.items()} == {w: list(range(1, n + 1)) for w, n in totals.items()}
+
+
+def test_statuses_are_published_to_the_topic_that_the_workers_read(spark, scratch):
+    # Three arrivals with restarts in between: a task sent again, a copy, one that isn't new, and one without an id.
+    new = '{"id":"t%d","action":"A%d","state":"INITIAL","tasks":[]}'
+    arrivals = [[env(new % (i, i), offset=i) for i in range(4)],
+                [env(new % (0, 0), offset=0), env(new % (1, 9), partition=1, offset=0), env('{"id":"t7","state":"PENDING"}', offset=4)],
+                [env('{"state":"INITIAL"}', offset=5), env(None, offset=6), env(new % (5, 5), partition=1, offset=3)]]
+    topic = f"{scratch}/status"
+    for i, rows in enumerate(arrivals):
+        topic_df(spark, rows).write.parquet(f"{topic}/write=arrival-{i}")
+        J.start_workers(spark, f"{topic}/*", f"{scratch}/workers", f"{scratch}/returns")
+        J.start_status_updates(spark, f"{scratch}/returns", f"{scratch}/counter", topic)
+    J.start_workers(spark, f"{topic}/*", f"{scratch}/workers", f"{scratch}/returns")
+    assert spark.read.parquet(f"{scratch}/returns").count() == 14
+    batch = tasks.scatter_gather(records(topic_df(spark, [r for rows in arrivals for r in rows]), "value"))
+    columns = ["id", "state", "replies", "tasks"]
+    got = J.published_statuses(spark, topic).select(*columns).collect()
+    assert sorted(map(str, got)) == sorted(map(str, batch.select(*columns).collect())) and len(got) == 5
+
+
+def test_table_view_follows_a_running_stream(spark, scratch):
+    source, log = f"{scratch}/src", f"{scratch}/log"
+
+    def arrive(*rows):
+        topic_df(spark, [env(None if n is None else n.to_bytes(8, "big"), key=k, offset=o) for k, n, o in rows]).write.mode("append").parquet(source)
+
+    arrive(("a", 1, 0), ("b", 1, 1))
+    query = J.start_materialize(spark, source, f"{scratch}/ck", log, live=True)
+    try:
+        J.materialized_counts(spark, log, view="running_counts")
+        seen = []
+        for rows in ([], [("a", 2, 2), ("c", 1, 3), ("b", None, 4)], [("b", 1, 5), ("a", 2, 2)]):
+            if rows:
+                arrive(*rows)
+            query.processAllAvailable()
+            seen.append({r.word: r["count"] for r in spark.table("running_counts").collect()})
+    finally:
+        query.stop()
+    assert seen == [{"a": 1, "b": 1}, {"a": 2, "c": 1}, {"a": 2, "b": 1, "c": 1}]
+
+
+def _call(cid, offset, seconds, topic="t", route=None):
+    headers = [("correlation_id", cid), ("return_topic", route or f"rpc-{cid}")] if topic == "t" else [("correlation_id", cid)]
+    return env("x", topic=topic, offset=offset, ts=T0 + dt.timedelta(seconds=seconds), headers=headers)
+
+
+def test_overdue_calls_are_reported_and_withdrawn(spark, scratch):
+    def report(requests, replies):
+        topic_df(spark, requests).write.mode("append").parquet(f"{scratch}/requests")
+        topic_df(spark, replies).write.mode("append").parquet(f"{scratch}/replies")
+        J.start_call_watch(spark, f"{scratch}/requests", f"{scratch}/replies", f"{scratch}/ck", f"{scratch}/log")
+        rows = J.overdue_calls(spark, f"{scratch}/log", "overdue", timeout=30).collect()
+        assert all(r.deadline == T0 + dt.timedelta(seconds=r.offset + 30) for r in rows)
+        return {r.correlation_id: r.answered_at and (r.answered_at - T0).seconds for r in rows}
+
+    # Offsets equal the seconds at which the calls were sent.
+    calls = [_call("intime", 0, 0), _call("late", 1, 1), _call("never", 2, 2), _call("oneway", 3, 3, route="NO"), _call("young", 40, 40)]
+    assert report(calls, [_call("late", 5, 32, "rpc-late"), _call("intime", 1, 31, "elsewhere"), _call("x", 0, 33, "rpc-x")]) == {"intime": None, "late": 32, "never": None}
+    # An answer in time is read late, one with a lower position replaces the late one, and time goes on.
+    assert report([_call("new", 60, 60)], [_call("intime", 0, 30, "rpc-intime"), _call("late", 2, 35, "rpc-late"), _call("clock", 0, 71, "rpc-clock")]) == {
+        "late": 35, "never": None, "young": None}
