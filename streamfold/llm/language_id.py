@@ -6,7 +6,6 @@ temperature fitted on rows set aside turns scores into calibrated probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,9 +22,10 @@ BUCKETS = 1 << 16
 # frequencies come from all labelled rows.
 ROWS_PER_LANGUAGE = 1000
 EPOCHS = 2
+# A model has a column of weights for each language.
+MAX_LANGUAGES = 500
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters as they count: letters as they are, all others as a space.
 _PLAIN = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
 
@@ -138,14 +138,19 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = ROWS_PER_LA
     """A model of the languages in ``labelled``; rows without text or label don't count, and without any there is no model.
 
     Document frequencies cover all rows. The classifier is fitted in one task on
-    about ``rows_per_language`` rows of each language, chosen by a hash of the id.
+    about ``rows_per_language`` rows of each language, chosen by a hash of the id. More
+    than ``MAX_LANGUAGES`` different labels are an error.
     """
     rows = short_batches(labelled).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("lang"))
     rows = rows.where(F.col("lang").isNotNull())
-    sizes = rows.groupBy("lang").count()
-    picked = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) * F.col("count") < F.lit(rows_per_language << 30)
-    # Filtering ids first keeps the texts of all other rows out of the join.
-    sample = rows.join(F.broadcast(sizes), "lang").where(picked & F.col("text").isNotNull()).select("id", "text", "lang")
+    sizes = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} different values")
+    if not sizes:
+        return None
+    shares = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], rows_per_language / r["count"])))
+    picked = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(1 << 30) < shares[F.col("lang")]
+    sample = rows.where(picked & F.col("text").isNotNull())
     frequencies = _document_frequencies(rows)
     idf = np.log((1 + frequencies.max()) / (1 + frequencies)) + 1
 
@@ -168,13 +173,14 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = ROWS_PER_LA
     return LanguageModel(found[0]["languages"], idf.astype(np.float32), weights, found[0]["temperature"])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
-    """The rows with ``lang_pred`` and ``score``, the calibrated probability of that language.
+def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column: str = "text",
+                       language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """The rows with their ``language`` and ``score``, its calibrated probability, in columns of these names.
 
     Only the text counts. A null text or one without any letter is ``und`` with
     score 0, as are all texts without a model. Columns of ``docs`` with these two names are replaced.
     """
-    docs = short_batches(docs).drop("lang_pred", "score")
+    docs = short_batches(docs).drop(language, score)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +188,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
         for part in text_slices(batches, text_column):
             languages, scores = [], []
             for text in part[text_column].to_pylist():
-                if model is None or not text or not _LETTER.search(text):
+                if model is None or not text or not any(map(str.isalpha, text)):
                     languages.append(UNKNOWN)
                     scores.append(0.0)
                 else:
@@ -190,7 +196,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
                     languages.append(model.languages[int(p.argmax())])
                     scores.append(min(1.0, float(p.max())))
             yield pa.record_batch([*part.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                  [*part.schema.names, "lang_pred", "score"])
+                                  [*part.schema.names, language, score])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(identify, f"{fields}, lang_pred string, score double")
+    return docs.mapInArrow(identify, f"{fields}, `{language}` string, `{score}` double")

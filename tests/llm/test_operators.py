@@ -58,7 +58,8 @@ def test_near_duplicates(docs):
 
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (7, 7)], "a long, b long")
-    assert rows(connected_components(edges)) == [(i, 0) for i in range(41)] + [(90, 90), (100, 90)]
+    for hub_links in (3, 500):
+        assert rows(connected_components(edges, hub_links)) == [(i, 0) for i in range(41)] + [(90, 90), (100, 90)]
 
 
 def test_contamination(spark, docs):
@@ -133,7 +134,7 @@ def test_next_text(docs):
 
 def test_languages(spark):
     data = [(i, " ".join(["the", "and", "that"][i % 3:] * 5) if i % 2 else " ".join(["und", "der", "nicht"][i % 3:] * 5), "en" if i % 2 else "de") for i in range(60)]
-    docs = spark.createDataFrame([*data, (90, None, "en"), (91, "12 ?!", None), (92, "", "de")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*data, (90, None, "en"), (91, "12 ½²①Ⅷ ?!", None), (92, "", "de")], "doc_id long, text string, lang string")
     model = fit_language_model(docs)
     found = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(docs, model).collect()}
     assert all(found[i][0] == lang and 0.5 < found[i][1] <= 1 for i, _, lang in data)
