@@ -26,9 +26,16 @@ DUPLICATE_SIMILARITY = Fraction(4, 5)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop texts without letters and those whose language can't be told; the labels in ``docs`` train the model."""
-    judged = identify_languages(docs, fit_language_model(docs))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    """Drop texts without letters and those that several languages fit about equally.
+
+    The labels in ``docs`` train the model; without any, all documents stay. A text in a language
+    that no label names is often taken for one of the others, and stays then.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs
+    judged = identify_languages(docs, model, language="its language", score="how sure")
+    return judged.where((F.col("its language") != UNKNOWN) & (F.col("how sure") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -45,8 +52,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Replace secrets in the texts by a mark; all documents stay."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace secrets in the texts by a mark; all documents stay. ``n_chars``, if there is one, follows the text."""
+    clean = redact_secrets(docs)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
