@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame, hub_links: int = HUB_LINKS) -> DataFr
     while True:
         hub = max(hub_links, int(state[0] * HUB_SHARE))
         both = links.union(links.select("b", "a"))
-        larger = _with_least(both.where("b > a"), both, hub).select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        larger = written(_with_least(both.where("b > a"), both, hub).select(
+            F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct(), "larger-neighbours")
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = _with_least(larger, larger, hub).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = written(smaller.union(least).distinct(), "links")
