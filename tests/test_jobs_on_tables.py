@@ -175,3 +175,33 @@ def test_latency_by_action(spark, folder):
                 rank = max(1, math.ceil(q * len(xs)))
                 ranks = [i + 1 for i, x in enumerate(xs) if x == r[col]]
                 assert ranks and min(abs(k - rank) for k in ranks) <= max(1, 0.01 * len(xs))
+
+
+def _text(value):
+    return None if value is None else value.decode("utf-8", "replace")
+
+
+def test_topic_scan_job(spark, folder):
+    exp = {(r["partition"], r["offset"]): (r["timestamp"].replace(tzinfo=None), _text(r["key"]), _text(r["value"]), len(r["headers"]))
+           for r in _records(folder, "lines_topic")}
+    got = topics.topic_scan(spark, folder).collect()
+    assert len(got) == len(exp)
+    assert {(r["partition"], r["offset"]): tuple(r)[-4:] for r in got} == exp
+
+
+def test_text_roundtrip_job(spark, folder):
+    exp = collections.Counter((_text(r["key"]), _text(r["value"])) for r in _records(folder, "lines_topic"))
+    assert collections.Counter(tuple(r)[-2:] for r in topics.text_roundtrip(spark, folder).collect()) == exp
+
+
+def test_long_value_encode_job(spark, folder):
+    exp = collections.Counter(w for r in _records(folder, "lines_topic") for w in _tokens(r["value"]))
+    got = {bytes(r["key"]): bytes(r["value"]) for r in words.long_value_encode(spark, folder).collect()}
+    assert got == {w.encode(): n.to_bytes(8, "big") for w, n in exp.items()}
+
+
+def test_table_get_job(spark, folder):
+    counts = collections.Counter(w for r in _records(folder, "lines_topic") for w in _tokens(r["value"]))
+    rows = pq.read_table(os.path.join(folder, "lookup_words.parquet")).to_pylist()
+    exp = {r["lookup_id"]: (r["word"], counts.get(r["word"])) for r in rows}
+    assert {r.lookup_id: (r.word, r["count"]) for r in words.table_get(spark, folder).collect()} == exp
