@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamfold.functions.codec import TASK, decode_json, decode_task, encode_json
+from streamfold.functions.codec import STATUS, TASK, decode_json, decode_task, encode_json
 from streamfold.operators import records as R
+from streamfold.operators.fields import field_inventory
 from streamfold.session import work_dir
 from streamfold.sources.topics import as_envelope, publish, read_topic_table, records
 
@@ -105,3 +108,10 @@ def json_custom_type(spark: SparkSession, tables_dir: str, record_type: T.Struct
     decoded = recs.select("partition", "offset", decode_json("value", record_type).alias("record"))
     return decoded.select("partition", "offset", *(F.col("record")[f].alias(f) for f in record_type.names),
                           encode_json(F.col("record")).alias("value"))
+
+
+def json_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per JSON topic, every path and type its values hold, in how many records, and whether the record type has it."""
+    kinds = {TASKS: TASK, "status_topic": STATUS, "returns_topic": TASK}
+    return reduce(DataFrame.unionByName, [field_inventory(records(read_topic_table(spark, tables_dir, t), "value"), kind)
+                                          for t, kind in kinds.items()])

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from streamfold.functions.codec import TASKS, decode_status, task_struct
+from streamfold.functions.codec import STATUS as STATUS_TYPE
+from streamfold.functions.codec import TASKS, decode_json, decode_status, task_struct
 from streamfold.operators import records as R
 from streamfold.operators import tasks as T
+from streamfold.operators.history import state_spells
 from streamfold.operators.ordered import in_ranges
 from streamfold.operators.tables import latest_by_key
 from streamfold.session import work_dir
@@ -181,6 +184,29 @@ FROM (SELECT DISTINCT topic, "partition", "offset" FROM status_topic)
 CROSS JOIN (VALUES ('1'), ('2')) AS w(worker)
 """
 
+# Spells of equal state per task; a record's time is the latest of its key so far.
+STATUS_HISTORY_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM status_topic WHERE key IS NOT NULL),
+marked AS (
+  SELECT "partition", "offset", key, value IS NULL AS deleted,
+         CASE WHEN trim(decode(value)) IN ('', 'null') THEN NULL ELSE decode(value)::JSON->>'$.state' END AS state,
+         max("timestamp") OVER (PARTITION BY key ORDER BY "partition", "offset") AS since
+  FROM recs),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR deleted IS DISTINCT FROM lag(deleted) OVER w
+            OR state IS DISTINCT FROM lag(state) OVER w AS starts
+  FROM marked WINDOW w AS (PARTITION BY key ORDER BY "partition", "offset")),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY key ORDER BY "partition", "offset") AS spell FROM compared),
+spells AS (
+  SELECT key, spell, min(struct_pack(p := "partition", o := "offset")) AS first, any_value(deleted) AS deleted,
+         max(state) AS state, count(*) AS records, min(since) AS valid_from
+  FROM numbered GROUP BY key, spell),
+ended AS (SELECT *, lead(valid_from) OVER (PARTITION BY key ORDER BY spell) AS valid_to FROM spells)
+SELECT first.p AS "partition", first.o AS "offset", decode(key) AS id, state, records, valid_from, valid_to
+FROM ended WHERE NOT deleted
+"""
+
 
 def status_records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Status records (copies dropped) with the given columns, key and value by default."""
@@ -478,3 +504,14 @@ def reply_latency_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
 def task_status_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tasks whose last published state isn't the one their replies call for."""
     return T.audit_statuses(status_records(spark, tables_dir), reply_records(spark, tables_dir))
+
+
+def status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which state each task had from when to when, by the records of the status topic, written as a table."""
+    state = decode_json("value", StructType([STATUS_TYPE["state"]]))["state"]
+    changes = status_records(spark, tables_dir, "key", "value", "timestamp").where("key is not null").select(
+        "key", "partition", "offset", "timestamp", F.col("value").isNull().alias("deleted"), state.alias("state"))
+    path = f"{work_dir(spark, 'status_history')}/history"
+    state_spells(changes).select("partition", "offset", key_text("key").alias("id"), "state", "records",
+                                 "valid_from", "valid_to").write.parquet(path)
+    return spark.read.parquet(path)

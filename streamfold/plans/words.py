@@ -16,6 +16,7 @@ from streamfold.operators import words as W
 from streamfold.operators.tables import count_by_key as _count_by_key
 from streamfold.operators import tables as TB
 from streamfold.operators.tables import count_table, lookup, upsert_counts
+from streamfold.operators.search import search_lines, write_line_index
 from streamfold.session import work_dir
 from streamfold.sources.topics import as_envelope, key_text, publish, publish_changelog, read_table, read_topic_table, records
 
@@ -214,3 +215,10 @@ def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_changelog_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the count changelog whose count isn't the one before it plus one: lost, repeated or swapped updates."""
     return TB.audit_counts(records(read_topic_table(spark, tables_dir, COUNTS), "key", "value"))
+
+
+def line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every text of ``lookup_words``, the ten lines of the text topic that match it best, from a stored word index."""
+    index = f"{work_dir(spark, 'line_search')}/index"
+    write_line_index(records(read_topic_table(spark, tables_dir, LINES), "value"), index)
+    return search_lines(spark, index, read_table(spark, tables_dir, "lookup_words"), "lookup_id", "word")

@@ -34,6 +34,7 @@ CASES = [
     ("rekey", tasks.rekey, tasks.REKEY_SQL),
     ("scatter_gather", tasks.scatter_gather, tasks.SCATTER_GATHER_SQL),
     ("status_feed", tasks.status_feed, tasks.STATUS_FEED_SQL),
+    ("status_history", tasks.status_history, tasks.STATUS_HISTORY_SQL),
     ("topic_compaction", tasks.topic_compaction, tasks.TOPIC_COMPACTION_SQL),
     ("topic_dedup", topics.topic_dedup, topics.TOPIC_DEDUP_SQL),
     ("json_decode_nested", tasks.json_decode_nested, tasks.JSON_DECODE_NESTED_SQL),
