@@ -36,6 +36,25 @@ def in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None) ->
     return df.sparkSession.read.parquet(path)
 
 
+def stored_ranks(df: DataFrame, key: str, order: Sequence[str], name: str = "count", ranges: int | None = None) -> DataFrame:
+    """The rows with ``name`` = 1-based rank among rows of their ``key`` (never null) in ``order``, and their ``place`` in the whole order.
+
+    The rows are sorted by (key, order) over ranges of about equal size and written once, each with its place.
+    A rank is then the distance to the key's first place in the range, plus the key's rows in earlier ranges. However many
+    rows a key has, no task holds more than a range of them, and ``df`` isn't evaluated again.
+    """
+    by = [key, *order]
+    dealt = df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by)
+    path = work_dir(df.sparkSession, "ranks")
+    (dealt.sortWithinPartitions(*by).withColumn("range", F.spark_partition_id())
+     .withColumn("place", F.monotonically_increasing_id()).write.parquet(path))
+    stored = df.sparkSession.read.parquet(path)
+    parts = stored.groupBy(key, "range").agg(F.min("place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(key, "range", (F.col("_first") - F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_start"))
+    return stored.join(starts, [key, "range"]).withColumn(name, F.col("place") - F.col("_start") + 1).drop("_start", "range")
+
+
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: Sequence[Column],
                   name: str = "count", counted: DataFrame | None = None) -> DataFrame:
     """Add ``name`` = 1-based rank of each row among rows of its key in ``order``.

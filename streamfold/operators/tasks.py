@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.functions.codec import decode_status, encode_json, status_struct, task_struct
-from streamfold.operators.ordered import in_ranges, running_count
+from streamfold.operators.ordered import stored_ranks
 from streamfold.operators.records import INITIAL, decoded_statuses, decoded_tasks
 from streamfold.operators.tables import latest_by_key
 from streamfold.sources.topics import key_text
@@ -71,12 +71,10 @@ def task_rollup(reply_records: DataFrame, quorum: int = QUORUM) -> DataFrame:
 def status_changelog(reply_records: DataFrame, quorum: int = QUORUM, ranges: int | None = None) -> DataFrame:
     """One status per reply: seq = rank of the reply within its id by (timestamp, partition, offset).
 
-    Replies are ranked over ranges of about equal row counts (see ``in_ranges``), so
+    Replies are ranked over ranges of about equal row counts (see ``stored_ranks``), so
     the long-lived task that every partition answers does not collect in one task.
     """
-    order = ["timestamp", "partition", "offset"]
-    dealt = in_ranges(reply_rows(reply_records), ["id", *order], ranges)
-    ranked = running_count(dealt, keys=["id"], order=order, buckets=[F.col("range")], name="seq").drop("range")
+    ranked = stored_ranks(reply_rows(reply_records), "id", ["timestamp", "partition", "offset"], "seq", ranges)
     return ranked.withColumn("state", quorum_state(F.col("seq"), quorum))
 
 

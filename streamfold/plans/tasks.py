@@ -291,7 +291,7 @@ def publish_status_changelog(log: DataFrame, path: str) -> DataFrame:
     carried = {"source_partition": F.col("partition"), "source_offset": F.col("offset"), "id": F.col("id"),
                "seq": F.col("seq"), "state": F.col("state")}
     value = T.status_delta_json(F.col("id"), F.col("state"), F.col("seq"), F.col("task"))
-    return publish_changelog(log, path, STATUS_TOPIC, "id", "seq", value, carried)
+    return publish_changelog(log, path, STATUS_TOPIC, "id", value, carried)
 
 
 def task_status_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from streamfold.operators import words as W
 from streamfold.operators.tables import count_by_key as _count_by_key
 from streamfold.operators import tables as TB
 from streamfold.operators.tables import count_table, lookup, upsert_counts
+from streamfold.operators.ordered import stored_ranks
 from streamfold.operators.search import search_lines, write_line_index
 from streamfold.session import work_dir
 from streamfold.sources.topics import as_envelope, key_text, publish, publish_changelog, read_table, read_topic_table, records
@@ -102,7 +103,8 @@ def publish_word_changelog(tokens: DataFrame, path: str) -> DataFrame:
     """
     carried = {"source_partition": F.col("partition"), "source_offset": F.col("offset"), "pos": F.col("pos"),
                "word": F.col("word"), "count": F.col("count")}
-    return publish_changelog(W.word_changelog(tokens), path, COUNT_TOPIC, "word", "count", encode_long("count"), carried)
+    ranked = stored_ranks(tokens, "word", ["partition", "offset", "pos"])
+    return publish_changelog(ranked, path, COUNT_TOPIC, "word", encode_long("count"), carried)
 
 
 def word_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,16 +121,14 @@ def publish(df: DataFrame, path: str, carried: bool = False) -> DataFrame:
     return read_topic(df.sparkSession, path)
 
 
-def publish_changelog(rows: DataFrame, path: str, topic: str, key: str, order: str, value: Column,
+def publish_changelog(rows: DataFrame, path: str, topic: str, key: str, value: Column,
                       carry: dict[str, Column] | None = None, partitions: int = 16) -> DataFrame:
-    """Publish updates so that reading the log in offset order replays each key's updates in ``order``.
+    """Publish updates so that reading the log in offset order replays each key's updates in the order of their ``place``.
 
-    A key's records share one topic partition. Rows are sorted by (key, order)
-    over ranges of both, so the updates of a hot key are written by several tasks,
-    and offsets follow that sort.
+    A key's records share one topic partition and their offsets are the places (see ``stored_ranks``), so the
+    updates of a hot key are written by several tasks.
     """
-    placed = rows.repartitionByRange(key, order).sortWithinPartitions(key, order)
-    return publish(as_envelope(placed, topic, key=F.col(key), value=value,
+    return publish(as_envelope(rows, topic, key=F.col(key), value=value, offset=F.col("place"),
                                partition=F.pmod(F.xxhash64(key), F.lit(partitions)), carry=carry), path, carried=True)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import env, topic_df
 from streamfold.functions.codec import decode_long
+from streamfold.operators.ordered import in_ranges
 from streamfold.operators import tasks as T
 from streamfold.operators.tables import latest_by_key
 from streamfold.plans import tasks, topics, words
@@ -45,7 +46,7 @@ def test_replies_of_one_id_within_an_hour_are_ranked_over_several_ranges(spark):
     rows = [env('{"id":"hot","worker":"1","state":"OK"}', partition=i % 3, offset=i) for i in range(600)]
     ranked = T.status_changelog(topic_df(spark, rows), ranges=6)
     assert [r.seq for r in ranked.orderBy("timestamp", "partition", "offset").collect()] == list(range(1, 601))
-    dealt = T.in_ranges(T.reply_rows(topic_df(spark, rows)), ["id", "timestamp"], 6)
+    dealt = in_ranges(T.reply_rows(topic_df(spark, rows)), ["id", "timestamp"], 6)
     assert dealt.groupBy("range").count().count() > 2
 
 
