@@ -116,6 +116,31 @@ def test_correlate_stream_and_named_readers(spark, scratch):
     assert sorted(r.offset for r in three.collect()) == list(range(6))
 
 
+def test_matches_are_emitted_once_and_without_python(spark, scratch, capsys):
+    def call(cid, offset):
+        return env("m", offset=offset, headers=[("correlation_id", cid), ("return_topic", "shared")])
+
+    def reply(cid, text, partition, offset):
+        return env(text, topic="shared", partition=partition, offset=offset, headers=[("correlation_id", cid)])
+
+    arrivals = [([call("a", 0), call("b", 1)], [reply("a", "a-1-7", 1, 7), reply("a", "a-1-5", 1, 5)]),
+                ([call("c", 2), call("a", 0)], [reply("a", "a-0-9", 0, 9), reply("b", None, 0, 1), reply("a", "a-1-5", 1, 5)]),
+                ([call("a", 3), call("b", 4)], [reply("b", "b-1-0", 1, 0)])]
+    seen = []
+    for requests, replies in arrivals:
+        topic_df(spark, requests).write.mode("append").parquet(f"{scratch}/q")
+        topic_df(spark, replies).write.mode("append").parquet(f"{scratch}/r")
+        query = J.start_correlate(spark, f"{scratch}/q", f"{scratch}/r", f"{scratch}/ck", f"{scratch}/out")
+        seen.append(sorted((r.offset, r.correlation_id, r.reply) for r in J.matched_replies(spark, f"{scratch}/out").collect()))
+    # A request that comes after several replies gets the one with the lowest position; earlier matches stay.
+    first, second = [(0, "a", "a-1-5")], [(0, "a", "a-1-5"), (1, "b", None)]
+    assert seen == [first, second, [*second, (3, "a", "a-0-9"), (4, "b", None)]]
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_fold_stream_with_python_step(spark, scratch):
     from streamfold.operators import tasks as TK
     replies = [env('{"id":"%s","worker":"%d"}' % (i, w), offset=n, ts=T0 + dt.timedelta(seconds=n))
