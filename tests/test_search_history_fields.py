@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import glob
 import json
 import math
 import random
@@ -14,6 +15,7 @@ import pytest
 
 from helpers import T0, lines, topic_df, env
 from streamfold.functions.codec import STATUS, TASK
+from streamfold.operators import search
 from streamfold.operators.fields import field_inventory, field_paths, known_paths
 from streamfold.operators.history import state_spells
 from streamfold.operators.search import search_lines, write_line_index
@@ -69,6 +71,20 @@ def test_search_ties_repeats_and_texts_without_words(spark, scratch):
     assert search_lines(spark, f"{scratch}/empty", lookups, "id", "text").collect() == []
 
 
+def test_tasks_of_the_line_index_follow_the_topic(spark, scratch, monkeypatch):
+    rnd = random.Random(5)
+    texts = [" ".join(rnd.choice(["the", "the", "The", "a", "fox", "hen", "b7"]) for _ in range(rnd.randint(0, 12))) for _ in range(200)]
+    wanted = [(1, "the fox"), (2, "hen"), (3, "a b7 the")]
+    monkeypatch.setattr(search, "ROWS_PER_TASK", 50)
+    write_line_index(lines(spark, texts), f"{scratch}/index")
+    files = [pq.read_table(f).to_pylist() for f in sorted(glob.glob(f"{scratch}/index/postings/*.parquet"))]
+    held = {(w, i): n for i, t in enumerate(texts) for w, n in collections.Counter(t.lower().split()).items()}
+    assert {(r["word"], r["offset"]): r["tf"] for rows in files for r in rows} == held and sum(map(len, files)) == len(held)
+    assert len(files) > 8 and max(map(len, files)) < 150
+    lookups = spark.createDataFrame(wanted, "id long, text string")
+    same_ranking(search_lines(spark, f"{scratch}/index", lookups, "id", "text").collect(), ranked({(0, i): t for i, t in enumerate(texts)}, wanted))
+
+
 def spells(changes):
     """Spells of (key, partition, offset, timestamp, state, deleted) rows, one record after another."""
     done, by_key = [], collections.defaultdict(list)
