@@ -43,6 +43,31 @@ def word_changelog(tokens: DataFrame, span: int = DEFAULT_OFFSET_SPAN, counted:
     ).select("partition", "offset", "pos", "word", "count")
 
 
+def text_changelog(records: DataFrame, span: int = DEFAULT_OFFSET_SPAN, counted: DataFrame | None = None) -> DataFrame:
+    """The changelog of :func:`word_changelog`, made from whole records: texts are moved between tasks, not their tokens.
+
+    A text takes a fraction of the room of its tokens with their positions. Tokens are counted per word and offset
+    range; each range then gets its records together with the counts its words start from, and goes on from there.
+    ``records`` (``partition``, ``offset``, ``value``) are read twice, so they should be stored.
+    """
+    spot = ["partition", "_range"]
+    texts = records.select("partition", offset_bucket("offset", span).alias("_range"), "offset", "value")
+    held = (texts.select(*spot, F.explode(word_tokens(utf8_text("value"))).alias("word"))
+            .groupBy("word", *spot).agg(F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy("word").orderBy(*spot).rowsBetween(Window.unboundedPreceding, -1)
+    starts = held.select("word", *spot, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    if counted is not None:
+        starts = starts.join(counted.select("word", "count"), "word", "left").select(
+            "word", *spot, (F.col("_start") + F.coalesce("count", F.lit(0))).alias("_start"))
+    ranges = texts.unionByName(starts.where("_start > 0"), allowMissingColumns=True).repartition(*spot)
+    words = F.when(F.col("_start").isNull(), word_tokens(utf8_text("value"))).otherwise(F.array("word"))
+    so_far = (Window.partitionBy(*spot, "word").orderBy(F.col("_start").desc_nulls_last(), "offset", "pos")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranges.select(*spot, "offset", "_start", F.posexplode(words).alias("pos", "word"))
+            .withColumn("count", F.sum(F.coalesce("_start", F.lit(1))).over(so_far))
+            .where(F.col("_start").isNull()).select("partition", "offset", "pos", "word", "count"))
+
+
 def count_records(counts: DataFrame, word: str = "word", count: str = "count") -> DataFrame:
     """Count rows as count-topic records: key = UTF-8 word, value = 8-byte big-endian count."""
     return counts.select(F.col(word).cast("binary").alias("key"), encode_long(count).alias("value"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamfold.functions.codec import decode_long, encode_long
-from streamfold.operators.words import tokenize, word_changelog
+from streamfold.operators.words import text_changelog, tokenize
 from streamfold.session import work_dir
 from streamfold.sources.topics import POSITION, read_topic_stream
 from streamfold.streaming.runner import batch_folder_sink, prepare, read_batches, run_available
@@ -24,14 +24,18 @@ _COUNTS = "word string, count long"
 _COUNT_TOPIC = "partition int, offset long, pos int, key binary, value binary"
 
 
-def stream_tokens(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Tokens of a streaming text topic, one row per token of each distinct record.
+def stream_texts(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """The distinct records of a streaming text topic: position and value.
 
     ``max_files`` bounds the files read per micro-batch.
     """
     prepare(spark)
-    recs = read_topic_stream(spark, source, max_files).select(*POSITION, "value").dropDuplicates(POSITION)
-    return tokenize(recs)
+    return read_topic_stream(spark, source, max_files).select(*POSITION, "value").dropDuplicates(POSITION)
+
+
+def stream_tokens(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Tokens of a streaming text topic, one row per token of each distinct record."""
+    return tokenize(stream_texts(spark, source, max_files))
 
 
 def start_word_count(spark: SparkSession, source: str, checkpoint: str, changelog: str,
@@ -66,7 +70,7 @@ def start_count_changelog(spark: SparkSession, source: str, checkpoint: str, cou
                           max_files: int | None = None) -> StreamingQuery:
     """Per-token running counts as a stream: one count record per token, never per micro-batch.
 
-    Each micro-batch's tokens are ranked over offset ranges, so that no task holds
+    Each micro-batch's tokens are ranked within offset ranges, so that no task holds
     all of a frequent word, and go on from the words' counts so far, which are
     kept under ``checkpoint`` per batch id. The rows are published to ``count_topic`` as count records
     (UTF-8 word key, 8-byte count) with the token's position, one folder per
@@ -77,18 +81,19 @@ def start_count_changelog(spark: SparkSession, source: str, checkpoint: str, cou
         "partition", "offset", "pos", F.col("word").cast("binary").alias("key"), encode_long("count").alias("value")))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        # Written once, because ranking reads the tokens twice and the stateful part must run once.
-        path = work_dir(spark, "tokens")
+        # Written once, because ranking reads the records twice and the stateful part must run once.
+        path = work_dir(spark, "texts")
         batch.write.parquet(path)
         before = _counts_before(spark, tables, batch_id)
-        publish(word_changelog(spark.read.schema(batch.schema).parquet(path), counted=before), batch_id)
+        publish(text_changelog(spark.read.schema(batch.schema).parquet(path), counted=before), batch_id)
         published = spark.read.schema(_COUNT_TOPIC).parquet(f"{count_topic}/batch={batch_id}")
         counts = published.select(F.col("key").cast("string").alias("word"), decode_long("value").alias("count"))
         if batch_id % TABLE_EVERY == 0:
             counts = counts.unionByName(before)
         counts.groupBy("word").agg(F.max("count").alias("count")).write.mode("overwrite").parquet(f"{tables}/batch={batch_id}")
 
-    return run_available(stream_tokens(spark, source, max_files).writeStream.outputMode("append").foreachBatch(count), checkpoint)
+    texts = stream_texts(spark, source, max_files).select("partition", "offset", "value")
+    return run_available(texts.writeStream.outputMode("append").foreachBatch(count), checkpoint)
 
 
 def changelog_rows(spark: SparkSession, count_topic: str) -> DataFrame:

@@ -57,6 +57,26 @@ def test_changelog_matches_brute_force_across_buckets(spark):
         assert got == exp
 
 
+def test_changelog_from_whole_texts_moves_no_tokens(spark):
+    rnd = random.Random(8)
+    rows = [env(None if rnd.random() < 0.05 else " ".join(rnd.choice(["the", "The", "a", "b", "", "!"]) for _ in range(rnd.randint(0, 6))),
+                partition=p, offset=o) for p in range(3) for o in range(0, 300, 2)]
+    df, before = topic_df(spark, rows), {"the": 10, "zebra": 3}
+    counted = spark.createDataFrame(list(before.items()), "word string, count long")
+    for span in (7, 1 << 16):
+        log = words.text_changelog(df, span=span, counted=counted)
+        got = {(r.partition, r.offset, r.pos): (r.word, r["count"]) for r in log.collect()}
+        run, exp = collections.Counter(before), {}
+        for p, o, i, w in sorted((r[3], r[4], i, w) for r in rows for i, w in enumerate(_py_tokens(None if r[1] is None else r[1].decode()))):
+            run[w] += 1
+            exp[(p, o, i)] = (w, run[w])
+        assert got == exp
+        # Read from the result down, texts are split after the last exchange.
+        plan = log._jdf.queryExecution().sparkPlan().toString()
+        executed = log._jdf.queryExecution().executedPlan().toString()
+        assert "Generate posexplode" in plan and "Exchange" not in executed.split("Generate posexplode")[0]
+
+
 def test_prior_max_matches_brute_force(spark):
     rnd = random.Random(3)
     data = [(p, o, rnd.randint(0, 50)) for p in range(2) for o in rnd.sample(range(500), 120)]
